@@ -61,7 +61,7 @@ def parse_date(text: Column | str) -> Column:
     """Trimmed ``yyyy-MM-dd`` text as a date, NULL for other layouts or impossible days."""
     cleaned = trim_space(text)
     return F.when(F.regexp_like(cleaned, F.lit(DATE_PATTERN)),
-                  F.try_to_date(cleaned, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(cleaned, "yyyy-MM-dd"))
 
 
 def _try_cast(column: Column, type_name: str) -> Column:

@@ -346,3 +346,70 @@ def write_customer_table_merge(spark: SparkSession, table_root: str, lines: Data
     current = read_table_version(spark, table_root)
     return write_table_version(rel.merge_customers(current, ledger.scan_customers(lines)),
                                table_root)
+
+
+# Parsed ledger lines: kind of file, fields, and the first reason a line is bad.
+_LEDGER_CTE = """
+WITH l AS (
+  SELECT path, line_no, line, regexp_replace(line, '\\r$', '') AS t FROM ledger_lines),
+f AS (
+  SELECT path, line_no, line, string_split(t, '|') AS f,
+         CASE WHEN ends_with(path, 'customer.tbl') THEN 'customer'
+              WHEN ends_with(path, 'orders.tbl') THEN 'order' END AS kind
+  FROM l WHERE NOT regexp_matches(t, '^\\s*$')),
+g AS (
+  SELECT *,
+    CASE WHEN kind IS NULL THEN 'unknown_file'
+         WHEN kind = 'customer' AND len(f) <> 8 THEN 'field_count'
+         WHEN kind = 'customer' AND (try_cast(trim(f[1]) AS BIGINT) IS NULL
+              OR try_cast(trim(f[4]) AS INTEGER) IS NULL
+              OR try_cast(trim(f[6]) AS DOUBLE) IS NULL) THEN 'bad_number'
+         WHEN kind = 'order' AND len(f) <> 9 THEN 'field_count'
+         WHEN kind = 'order' AND (try_cast(trim(f[1]) AS BIGINT) IS NULL
+              OR try_cast(trim(f[2]) AS BIGINT) IS NULL
+              OR try_cast(trim(f[4]) AS DOUBLE) IS NULL
+              OR try_cast(trim(f[8]) AS INTEGER) IS NULL) THEN 'bad_number'
+         WHEN kind = 'order' AND try_cast(trim(f[5]) AS DATE) IS NULL THEN 'bad_date'
+    END AS reason
+  FROM f),
+sc AS (
+  SELECT path, line_no, try_cast(trim(f[1]) AS BIGINT) AS custkey, f[2] AS name,
+         f[3] AS address, try_cast(trim(f[4]) AS INTEGER) AS nationkey, f[5] AS phone,
+         try_cast(trim(f[6]) AS DOUBLE) AS acctbal, f[7] AS mktsegment, f[8] AS comment
+  FROM g WHERE kind = 'customer' AND reason IS NULL),
+so AS (
+  SELECT path, line_no, try_cast(trim(f[1]) AS BIGINT) AS orderkey,
+         try_cast(trim(f[2]) AS BIGINT) AS custkey, f[3] AS orderstatus,
+         try_cast(trim(f[4]) AS DOUBLE) AS price, try_cast(trim(f[5]) AS DATE) AS orderdate,
+         f[6] AS orderpriority, f[7] AS clerk, try_cast(trim(f[8]) AS INTEGER) AS shippriority,
+         f[9] AS comment
+  FROM g WHERE kind = 'order' AND reason IS NULL)
+"""
+
+CUSTOMER_FILE_SCAN_SQL = _LEDGER_CTE + "SELECT * FROM sc"
+
+ORDER_FILE_SCAN_SQL = _LEDGER_CTE + "SELECT * FROM so"
+
+LEDGER_BAD_LINES_SQL = _LEDGER_CTE + "SELECT path, line_no, line, reason FROM g WHERE reason IS NOT NULL"
+
+AVG_ORDER_PRICE_FROM_TEXT_SQL = _LEDGER_CTE + """
+SELECT c.custkey, c.name, c.address, o.avg_price
+FROM sc c
+JOIN (SELECT custkey, avg(price) AS avg_price FROM so
+      WHERE orderdate > DATE '1995-01-01' AND price IS NOT NULL GROUP BY custkey) o
+  ON c.custkey = o.custkey
+WHERE c.acctbal > 1000
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_FROM_TEXT_SQL = _LEDGER_CTE + """
+SELECT custkey, name FROM sc WHERE NOT EXISTS (SELECT 1 FROM so WHERE so.custkey = sc.custkey)
+"""
+
+CUSTOMER_TABLE_MERGE_SQL = _LEDGER_CTE + """,
+w AS (SELECT * FROM sc QUALIFY row_number() OVER (PARTITION BY custkey
+                                                  ORDER BY path DESC, line_no DESC) = 1)
+SELECT custkey, name, address, nationkey, phone, acctbal, mktsegment, comment FROM buyers
+WHERE custkey NOT IN (SELECT custkey FROM w)
+UNION ALL
+SELECT custkey, name, address, nationkey, phone, acctbal, mktsegment, comment FROM w
+"""

@@ -82,9 +82,9 @@ FROM s GROUP BY ALL
 # In-play positioned samples with the step from the previous such sample and the
 # start of every 5-minute window (starting each minute) that holds the sample.
 _WINDOWED_SAMPLES_SQL = """
-WITH s AS (
+WITH {prelude}s AS (
   SELECT t.match_id, t.sensor_id, t.ts_ps, t.seq, t.x, t.y, t.ts_ps // 1000000000 AS ms
-  FROM tracking t
+  FROM {source} t
   WHERE t.x IS NOT NULL AND t.y IS NOT NULL {sensor_filter}
     AND EXISTS (SELECT 1 FROM match_periods p WHERE t.ts_ps >= p.start_ps AND t.ts_ps < p.end_ps)),
 st AS (
@@ -102,7 +102,7 @@ win AS (
   FROM ex GROUP BY ALL)
 """
 
-MOVEMENT_WINDOWS_SQL = _WINDOWED_SAMPLES_SQL.format(sensor_filter="") + """
+MOVEMENT_WINDOWS_SQL = _WINDOWED_SAMPLES_SQL.format(prelude="", source="tracking", sensor_filter="") + """
 SELECT match_id, sensor_id, window_start_ms, samples, first_ts_ps, last_ts_ps, track_mm,
        CASE WHEN samples > 1 THEN track_mm / (samples - 1) END AS mean_step
 FROM win
@@ -122,7 +122,7 @@ def best_window_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
                                       _t(spark, data_dir, "match_periods"))
 
 
-BEST_WINDOW_PER_SENSOR_SQL = _WINDOWED_SAMPLES_SQL.format(sensor_filter="") + """
+BEST_WINDOW_PER_SENSOR_SQL = _WINDOWED_SAMPLES_SQL.format(prelude="", source="tracking", sensor_filter="") + """
 , m AS (SELECT *, CASE WHEN samples > 1 THEN track_mm / (samples - 1) END AS mean_step
         FROM win)
 SELECT match_id, sensor_id, window_start_ms, first_ts_ps, last_ts_ps, mean_step
@@ -139,7 +139,8 @@ def highest_avg_movement(spark: SparkSession, data_dir: str,
                                     _t(spark, data_dir, "match_periods"), sensor)
 
 
-HIGHEST_AVG_MOVEMENT_SQL = _WINDOWED_SAMPLES_SQL.format(sensor_filter="AND t.sensor_id = 16") + """
+HIGHEST_AVG_MOVEMENT_SQL = _WINDOWED_SAMPLES_SQL.format(
+    prelude="", source="tracking", sensor_filter="AND t.sensor_id = 16") + """
 , m AS (SELECT *, CASE WHEN samples > 1 THEN track_mm / (samples - 1) END AS mean_step FROM win),
 r AS (SELECT *, max(mean_step) OVER (PARTITION BY match_id ORDER BY window_start_ms
                                      ROWS UNBOUNDED PRECEDING) AS best FROM m),
@@ -160,9 +161,9 @@ def write_highest_avg_movement(spark: SparkSession, data_dir: str, out_dir: str,
 # --- penalty areas -----------------------------------------------------------------
 
 # Ball samples in play with a position, with membership of each area and goal.
-_BALL_SAMPLES_SQL = """
-WITH b AS (
-  SELECT t.match_id, t.sensor_id, t.ts_ps, t.seq, t.x, t.y FROM tracking t
+_BALL_SAMPLES_TEMPLATE = """
+WITH {prelude}b AS (
+  SELECT t.match_id, t.sensor_id, t.ts_ps, t.seq, t.x, t.y FROM {source} t
   WHERE t.x IS NOT NULL AND t.y IS NOT NULL
     AND t.sensor_id IN (SELECT sensor_id FROM sensors WHERE kind = 'ball')
     AND EXISTS (SELECT 1 FROM match_periods p WHERE t.ts_ps >= p.start_ps AND t.ts_ps < p.end_ps)),
@@ -178,8 +179,10 @@ z AS (
           (SELECT * FROM pitch_areas WHERE area = 'B') c)
 """
 
+_BALL_SAMPLES_SQL = _BALL_SAMPLES_TEMPLATE.format(prelude="", source="tracking")
+
 # Every clearing of a zone flag, by the two-pass rule of fieldflow.operators.zones.
-_BALL_ZONES_SQL = _BALL_SAMPLES_SQL + """,
+_BALL_EXITS_TEMPLATE = """,
 p1 AS (
   SELECT *, coalesce(lag(in_a) OVER (PARTITION BY match_id, sensor_id ORDER BY ts_ps, seq),
                      false) AS was_a FROM z),
@@ -192,6 +195,7 @@ e AS (
   UNION ALL
   SELECT match_id, 'B', sensor_id, ts_ps, seq, goal_b FROM p2 WHERE was_b AND NOT in_b)
 """
+_BALL_ZONES_SQL = _BALL_SAMPLES_SQL + _BALL_EXITS_TEMPLATE
 
 
 def averted_goals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,3 +386,58 @@ def write_averted_goals_from_text(spark: SparkSession, data_dir: str, out_dir: s
     write_csv_report(rows.select("zone", "running_count"), f"{out_dir}/report", replace=True)
     write_table(sample_quarantine(_t(spark, data_dir, "sensor_lines")),
                 f"{out_dir}/quarantine", replace=True)
+
+
+# Typed samples of the good lines of sensor_lines (13 integer fields).
+_SENSOR_SCAN_CTE = """
+sl AS (SELECT path, line_no, line, string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+       FROM sensor_lines WHERE NOT regexp_matches(regexp_replace(line, '\\r$', ''), '^\\s*$')),
+sp AS (SELECT path, line_no, line, len(f) AS n,
+              try_cast(trim(f[1]) AS BIGINT) AS sensor_id, try_cast(trim(f[2]) AS BIGINT) AS ts_ps,
+              try_cast(trim(f[3]) AS INTEGER) AS x, try_cast(trim(f[4]) AS INTEGER) AS y,
+              try_cast(trim(f[5]) AS INTEGER) AS z, try_cast(trim(f[6]) AS INTEGER) AS velocity,
+              try_cast(trim(f[7]) AS INTEGER) AS acceleration,
+              try_cast(trim(f[8]) AS INTEGER) AS vx, try_cast(trim(f[9]) AS INTEGER) AS vy,
+              try_cast(trim(f[10]) AS INTEGER) AS vz, try_cast(trim(f[11]) AS INTEGER) AS ax,
+              try_cast(trim(f[12]) AS INTEGER) AS ay, try_cast(trim(f[13]) AS INTEGER) AS az
+       FROM sl),
+sg AS (SELECT *, CASE WHEN n <> 13 THEN 'field_count'
+                      WHEN sensor_id IS NULL OR ts_ps IS NULL OR x IS NULL OR y IS NULL
+                        OR z IS NULL OR velocity IS NULL OR acceleration IS NULL OR vx IS NULL
+                        OR vy IS NULL OR vz IS NULL OR ax IS NULL OR ay IS NULL OR az IS NULL
+                      THEN 'bad_number' END AS reason
+       FROM sp)"""
+
+SENSOR_FILE_SCAN_SQL = "WITH" + _SENSOR_SCAN_CTE + """
+SELECT path, line_no, sensor_id, ts_ps, x, y, z, velocity, acceleration, vx, vy, vz, ax, ay, az
+FROM sg WHERE reason IS NULL
+"""
+
+SENSOR_BAD_LINES_SQL = "WITH" + _SENSOR_SCAN_CTE + """
+SELECT path, line_no, line, reason FROM sg WHERE reason IS NOT NULL
+"""
+
+_TEXT_SAMPLES_CTE = _SENSOR_SCAN_CTE + """,
+txt AS (SELECT path AS match_id, line_no AS seq, sensor_id, ts_ps, x, y FROM sg
+        WHERE reason IS NULL),
+"""
+
+HIGHEST_AVG_MOVEMENT_FROM_TEXT_SQL = _WINDOWED_SAMPLES_SQL.format(
+    prelude=_TEXT_SAMPLES_CTE, source="txt", sensor_filter="AND t.sensor_id = 16") + """
+, m AS (SELECT *, CASE WHEN samples > 1 THEN track_mm / (samples - 1) END AS mean_step FROM win),
+r AS (SELECT *, max(mean_step) OVER (PARTITION BY match_id ORDER BY window_start_ms
+                                     ROWS UNBOUNDED PRECEDING) AS best FROM m),
+earliest AS (SELECT match_id, mean_step, min(window_start_ms) AS ws FROM m
+             WHERE mean_step IS NOT NULL GROUP BY ALL)
+SELECT r.match_id AS path, r.window_start_ms, b.first_ts_ps, b.last_ts_ps, b.mean_step
+FROM r LEFT JOIN earliest e ON e.match_id = r.match_id AND e.mean_step = r.best
+LEFT JOIN m b ON b.match_id = e.match_id AND b.window_start_ms = e.ws
+"""
+
+AVERTED_GOALS_FROM_TEXT_SQL = _BALL_SAMPLES_TEMPLATE.format(
+    prelude=_TEXT_SAMPLES_CTE, source="txt") + _BALL_EXITS_TEMPLATE + """
+SELECT match_id AS path, zone,
+       row_number() OVER (PARTITION BY match_id, zone ORDER BY ts_ps, sensor_id, seq)::BIGINT
+         AS running_count, sensor_id, ts_ps
+FROM e WHERE NOT goal
+"""

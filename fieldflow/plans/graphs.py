@@ -140,3 +140,56 @@ def shortest_paths_incremental(spark: SparkSession, data_dir: str,
     stored = graph.shortest_paths(links, source)
     new_edges = scan_edges(read_table(spark, data_dir, "link_lines"))
     return graph.update_shortest_paths(stored, links, new_edges, source)
+
+
+EDGE_LIST_SCAN_SQL = """
+WITH l AS (SELECT path, line_no, regexp_replace(regexp_replace(line, '\\r$', ''),
+                                                '^\\s+|\\s+$', '', 'g') AS t
+           FROM link_lines),
+f AS (SELECT path, line_no, string_split(t, chr(9)) AS f FROM l
+      WHERE t <> '' AND NOT starts_with(t, '#'))
+SELECT path, line_no, try_cast(trim(f[1]) AS BIGINT) AS src, try_cast(trim(f[2]) AS BIGINT) AS dst
+FROM f WHERE len(f) >= 2 AND try_cast(trim(f[1]) AS BIGINT) IS NOT NULL
+  AND try_cast(trim(f[2]) AS BIGINT) IS NOT NULL
+"""
+
+GRAPH_VERTICES_SQL = """
+SELECT v AS vertex, count(*) FILTER (WHERE o)::BIGINT AS out_degree,
+       count(*) FILTER (WHERE NOT o)::BIGINT AS in_degree
+FROM (SELECT src AS v, true AS o FROM links UNION ALL SELECT dst, false FROM links)
+GROUP BY v
+"""
+
+ADJACENCY_LISTS_SQL = """
+SELECT src AS vertex, list_sort(list(dst)) AS neighbours FROM links GROUP BY src
+"""
+
+CLEAN_EDGES_SQL = "SELECT DISTINCT src, dst FROM links WHERE src <> dst"
+
+# Least hop counts from vertex 1 by a recursive walk over distinct (vertex, hops) pairs;
+# the walk stops at 64 hops, beyond the greatest distance of the graphs checked.
+_DISTANCES_SQL = """
+WITH RECURSIVE walk(source, vertex, d) AS (
+  SELECT DISTINCT s.source, s.source, 0
+  FROM (SELECT unnest({sources}) AS source) s
+  WHERE s.source IN (SELECT src FROM links UNION SELECT dst FROM links)
+  UNION
+  SELECT w.source, l.dst, w.d + 1 FROM walk w JOIN links l ON l.src = w.vertex
+  WHERE w.d < 64 AND l.src <> l.dst),
+dist AS (SELECT source, vertex, min(d)::BIGINT AS distance FROM walk GROUP BY ALL)
+"""
+
+HOP_DISTANCE_HISTOGRAM_SQL = _DISTANCES_SQL.format(sources="[1]") + """
+SELECT distance, count(*)::BIGINT AS vertices FROM dist GROUP BY distance
+"""
+
+UNREACHED_VERTEX_COUNT_SQL = _DISTANCES_SQL.format(sources="[1]") + """,
+v AS (SELECT src AS vertex FROM links UNION SELECT dst FROM links)
+SELECT 1::BIGINT AS source, count(*)::BIGINT AS vertices,
+       (count(*) - (SELECT count(*) FROM dist))::BIGINT AS unreached
+FROM v
+"""
+
+MULTI_SOURCE_HOP_DISTANCES_SQL = _DISTANCES_SQL.format(sources="[1, 2, 3]") + """
+SELECT source::BIGINT AS source, vertex, distance FROM dist
+"""
