@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -113,8 +114,11 @@ class _Rounds:
             out.close()
 
     def write(self, k: int, df: DataFrame) -> int:
-        df.write.mode("overwrite").parquet(self.path(k))
-        return self.read([k]).count()
+        """Write round ``k`` and return its number of rows, counted during the write."""
+        seen = Observation(f"search-round-{uuid.uuid4().hex}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")) \
+            .write.mode("overwrite").parquet(self.path(k))
+        return int(seen.get["rows"])
 
     def read(self, ks: list[int]) -> DataFrame:
         if not ks:

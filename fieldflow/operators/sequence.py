@@ -5,12 +5,15 @@ of a key in one task. One ball sensor may produce a large share of all samples,
 these operators split each key's order into buckets (time spans or arrival ranges):
 
 * inside a bucket the window function runs as usual, partitioned by (key, bucket);
-* each bucket is summarised to one row (its last row, or its maximum);
+* each bucket is summarised to one row (its last row, or its maximum) by an
+  aggregation that combines map-side, so only one row per bucket and task moves;
 * a window over the summaries, one row per bucket, carries the value from the
   preceding buckets, and is joined back on (key, bucket).
 
 The summaries grow with the time span covered, not with the sample rate, and the
-join with them keeps the (key, bucket) partitioning of the large side.
+join with them keeps the (key, bucket) partitioning of the large side. The input
+is read twice (each read pruned to the columns its branch needs); callers chaining
+several ordered passes materialise the intermediate result instead.
 """
 
 from __future__ import annotations

@@ -26,6 +26,7 @@ from fieldflow.functions.geometry import Area, in_area, in_goal, region
 from fieldflow.operators.sequence import previous_row
 from fieldflow.operators.small import broadcast_if_small
 from fieldflow.operators.tracking import ORDER_BUCKET_PS, in_play_samples, with_position
+from fieldflow.session import materialize
 
 BALL_KIND = "ball"
 MAX_BROADCAST_SENSORS = 100_000
@@ -59,7 +60,9 @@ def zone_exits(samples: DataFrame, areas: list[Area], match: str = "match_id",
 
     one = previous_row(base, keys, order, ["_in1"], bucket, "_p1")
     was_in1 = F.coalesce(F.col("_p1._in1"), F.lit(False))
-    one = one.withColumn("_changed1", F.col("_in1") != was_in1).drop("_p1")
+    # Both the exits of the first zone and the second pass read this result, so it is
+    # written once instead of being recomputed from the samples for each of them.
+    one = materialize(one.withColumn("_changed1", F.col("_in1") != was_in1).drop("_p1"))
     exits1 = one.where(F.col("_changed1") & ~F.col("_in1")).select(
         match, F.lit(first.name).alias("zone"), "sensor_id", "ts_ps", seq,
         F.col("_goal1").alias("goal"))

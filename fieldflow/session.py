@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (the tracking clock is converted to
 # timestamps), adaptive execution for skewed keys and runtime join choice, and the
@@ -57,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a large intermediate result feeds several later steps: they read the
+    checkpoint instead of recomputing it from the source, and the lineage stops here,
+    so a lost executor only costs the work after it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
