@@ -30,5 +30,21 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     this suits files of moderate size. Very large recordings are better landed as
     ``(path, line_no, line)`` tables, the layout every scanner here accepts.
     """
-    files = spark.read.option("wholetext", "true").text(paths)
+    files = spark.read.text(paths, wholetext=True)
     return number_lines(files.select(F.col("_metadata.file_path").alias("path"), "value"))
+
+
+def read_delimited(spark: SparkSession, paths: str | list[str], schema, sep: str = "|",
+                   strict: bool = True) -> DataFrame:
+    """Read headerless delimited files with a fixed, positional schema.
+
+    Text fields keep their edge spaces. With ``strict`` a line that does not fit the
+    schema fails the job; otherwise such fields read as NULL.
+    """
+    return (spark.read.schema(schema)
+            .option("header", "false").option("sep", sep).option("quote", "\u0000")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("dateFormat", "yyyy-MM-dd")
+            .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+            .csv(paths))
