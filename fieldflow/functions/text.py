@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A year-month-day date with four, two and two digits.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# White space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,17 +23,18 @@ def _col(c: Column | str) -> Column:
 
 def strip_carriage_return(line: Column | str) -> Column:
     """Remove one carriage return at the end of a line."""
-    return F.regexp_replace(_col(line), r"\r$", "")
+    c = _col(line)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def is_blank(text: Column | str) -> Column:
     """True for an empty line or one made only of white space."""
-    return F.regexp_like(_col(text), F.lit(r"^\s*$"))
+    return trim_space(text) == F.lit("")
 
 
 def trim_space(text: Column | str) -> Column:
     """Remove white space (spaces, tabs, line breaks) at both ends."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
 
 
 def split_exact(text: Column | str, delimiter: str) -> Column:

@@ -208,6 +208,35 @@ def best_window_per_sensor(tracking: DataFrame, match_periods: DataFrame,
                     F.col("b.mean").alias("mean_step")))
 
 
+# Speed bands as (name, lower bound in metres per second): the common football
+# intensity thresholds of 7.2, 14.4, 19.8 and 25.2 km/h.
+SPEED_BANDS = [("walk", 0.0), ("jog", 2.0), ("run", 4.0), ("high_speed", 5.5), ("sprint", 7.0)]
+
+
+def speed_profile(tracking: DataFrame, match_periods: DataFrame, match: str = "match_id",
+                  seq: str = "seq") -> DataFrame:
+    """Per sensor and period of play: steps, distance and time in each speed band.
+
+    A step runs between consecutive positioned samples of the same half; its speed is
+    its length over the time between the samples. Steps between samples with equal
+    times have no speed and are left out.
+    """
+    play = in_play_samples(with_position(tracking), match_periods)
+    steps = step_distances(play, [match, "sensor_id", "period"], seq)
+    dt_ps = F.col("ts_ps") - F.col("prev.ts_ps")
+    timed = steps.where(dt_ps > 0).select(
+        match, "sensor_id", "period", "step_mm", dt_ps.alias("dt_ps"),
+        (F.col("step_mm") * F.lit(1e9) / dt_ps).alias("speed"))
+    band = None
+    for name, low in reversed(SPEED_BANDS):
+        cond = F.col("speed") >= F.lit(low)
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    return (timed.groupBy(match, "sensor_id", "period", band.alias("band"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("steps"),
+                 F.sum("step_mm").alias("distance_mm"),
+                 (F.sum("dt_ps") / F.lit(1e12)).alias("seconds")))
+
+
 # --- validation --------------------------------------------------------------------
 
 def tracking_duplicates(tracking: DataFrame) -> DataFrame:

@@ -158,6 +158,29 @@ def write_highest_avg_movement(spark: SparkSession, data_dir: str, out_dir: str,
     write_csv_report(highest_avg_movement(spark, data_dir, sensor), out_dir)
 
 
+def sensor_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps, distance and time per sensor, half and speed band (walk to sprint)."""
+    return trk.speed_profile(_t(spark, data_dir, "tracking"),
+                             _t(spark, data_dir, "match_periods"))
+
+
+SENSOR_SPEED_PROFILE_SQL = """
+WITH s AS (
+  SELECT t.match_id, t.sensor_id, p.period,
+         sqrt(power(t.x - lag(t.x) OVER w, 2) + power(t.y - lag(t.y) OVER w, 2)) AS step,
+         t.ts_ps - lag(t.ts_ps) OVER w AS dt
+  FROM tracking t JOIN match_periods p ON t.ts_ps >= p.start_ps AND t.ts_ps < p.end_ps
+  WHERE t.x IS NOT NULL AND t.y IS NOT NULL
+  WINDOW w AS (PARTITION BY t.match_id, t.sensor_id, p.period ORDER BY t.ts_ps, t.seq)),
+v AS (SELECT *, step * 1e9 / dt AS speed FROM s WHERE dt > 0)
+SELECT match_id, sensor_id, period,
+       CASE WHEN speed >= 7.0 THEN 'sprint' WHEN speed >= 5.5 THEN 'high_speed'
+            WHEN speed >= 4.0 THEN 'run' WHEN speed >= 2.0 THEN 'jog' ELSE 'walk' END AS band,
+       count(*)::BIGINT AS steps, sum(step) AS distance_mm, sum(dt) / 1e12 AS seconds
+FROM v GROUP BY ALL
+"""
+
+
 # --- penalty areas -----------------------------------------------------------------
 
 # Ball samples in play with a position, with membership of each area and goal.

@@ -10,6 +10,7 @@ CASES = [
     (FB.in_play_samples, FB.IN_PLAY_SAMPLES_SQL),
     (FB.sensor_step_distances, FB.SENSOR_STEP_DISTANCES_SQL),
     (FB.distance_covered, FB.DISTANCE_COVERED_SQL),
+    (FB.sensor_speed_profile, FB.SENSOR_SPEED_PROFILE_SQL),
     (FB.movement_windows, FB.MOVEMENT_WINDOWS_SQL),
     (FB.best_window_per_sensor, FB.BEST_WINDOW_PER_SENSOR_SQL),
     (FB.highest_avg_movement, FB.HIGHEST_AVG_MOVEMENT_SQL),
