@@ -28,7 +28,7 @@ from fieldflow.session import scratch_folder
 # are joined with a shuffle of the frontier only (the edges are kept partitioned).
 BROADCAST_FRONTIER_BYTES = 64 * 1024 * 1024
 
-_ROUND = re.compile(r"^round=(\d{5})$")
+_ROUND = re.compile(r"^round=(\d{5})-[0-9a-f]{12}$")
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
@@ -61,35 +61,38 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 # --- state folders -----------------------------------------------------------------
 
 class _Rounds:
-    """Finished rounds of one search, stored as ``<root>/round=NNNNN`` Parquet folders."""
+    """Finished rounds of one search, stored as ``<root>/round=NNNNN-<id>`` Parquet folders.
+
+    Every attempt at a round writes a folder of its own and a round counts as finished
+    once its folder has a ``_SUCCESS`` marker, so nothing is ever overwritten: an
+    attempt cut short by a stop leaves an unmarked folder that is simply ignored.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.paths: dict[int, str] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self.fs = self._Path(self.root).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration())
 
-    def path(self, k: int) -> str:
-        return f"{self.root}/round={k:05d}"
-
     def finished(self) -> list[int]:
+        """The unbroken run of finished rounds from round 0."""
         root = self._Path(self.root)
-        if not self.fs.exists(root):
-            return []
-        done = []
-        for status in self.fs.listStatus(root):
-            m = _ROUND.match(status.getPath().getName())
-            if m and self.fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                done.append(int(m.group(1)))
-        done.sort()
-        # Only an unbroken run of rounds from 0 counts as finished.
+        found: dict[int, str] = {}
+        if self.fs.exists(root):
+            for status in self.fs.listStatus(root):
+                name = status.getPath().getName()
+                m = _ROUND.match(name)
+                if m and self.fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+                    k = int(m.group(1))
+                    found[k] = min(found.get(k, name), name)
         run = []
-        for i, k in enumerate(done):
-            if k != i:
-                break
+        while len(run) in found:
+            k = len(run)
+            self.paths[k] = f"{self.root}/{found[k]}"
             run.append(k)
         return run
 
@@ -115,15 +118,16 @@ class _Rounds:
 
     def write(self, k: int, df: DataFrame) -> int:
         """Write round ``k`` and return its number of rows, counted during the write."""
+        path = f"{self.root}/round={k:05d}-{uuid.uuid4().hex[:12]}"
         seen = Observation(f"search-round-{uuid.uuid4().hex}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")) \
-            .write.mode("overwrite").parquet(self.path(k))
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self.paths[k] = path
         return int(seen.get["rows"])
 
     def read(self, ks: list[int]) -> DataFrame:
         if not ks:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[self.path(k) for k in ks])
+        return self.spark.read.schema(self.schema).parquet(*[self.paths[k] for k in ks])
 
 
 def _maybe_broadcast(frontier: DataFrame, rows: int, row_bytes: int) -> DataFrame:

@@ -94,6 +94,10 @@ def test_resume_after_stop(spark, sf0001, scratch):
     state = f"{scratch}/resume"
     links = graphs._links(spark, sf0001)
     graph.search_rounds(links, 1, max_hops=2, state_dir=state).count()
+    # An attempt at round 3 that stopped before finishing leaves an unmarked folder.
+    os.makedirs(f"{state}/round=00003-0123456789ab")
+    with open(f"{state}/round=00003-0123456789ab/part-0.parquet", "w") as fh:
+        fh.write("cut short")
     resumed = as_dict(graph.shortest_paths(links, 1, state_dir=state).collect())
     fresh = as_dict(graph.shortest_paths(links, 1, state_dir=f"{scratch}/fresh").collect())
     assert resumed == fresh

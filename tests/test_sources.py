@@ -63,12 +63,15 @@ def test_report_jobs_write_their_formats(spark, scratch):
     best = os.path.join(scratch, "best")
     for _ in range(2):  # the second run replaces the first run's output
         football.write_highest_avg_movement_from_text(spark, folder, best)
-    assert spark.read.csv(f"{best}/report").count() == \
-        football.highest_avg_movement_from_text(spark, folder).count()
+    report = read_csv_report(spark, f"{best}/report", "first_ts_ps BIGINT, last_ts_ps BIGINT, "
+                                                      "mean_step DOUBLE")
+    assert report.count() == football.highest_avg_movement_from_text(spark, folder).count()
+    assert read_table_version(spark, f"{best}/quarantine").count() == \
+        football.sensor_bad_lines(spark, folder).count()
     goals = os.path.join(scratch, "goals")
     football.write_averted_goals_from_text(spark, folder, goals)
-    assert spark.read.csv(f"{goals}/report").count() == \
-        football.averted_goals_from_text(spark, folder).count()
+    assert read_csv_report(spark, f"{goals}/report", "zone STRING, running_count BIGINT") \
+        .count() == football.averted_goals_from_text(spark, folder).count()
 
 
 def test_customer_table_merge_job(spark, scratch):
