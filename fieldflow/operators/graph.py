@@ -15,7 +15,6 @@ round. Only the size of each round reaches the driver.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,14 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from fieldflow.session import scratch_folder
+from fieldflow.sources.logs import append_entry, read_entries
 
 # Frontiers up to this estimated size are broadcast to the edge scan; larger ones
 # are joined with a shuffle of the frontier only (the edges are kept partitioned).
 BROADCAST_FRONTIER_BYTES = 64 * 1024 * 1024
 
-_ROUND = re.compile(r"^round=(\d{5})-[0-9a-f]{12}$")
-
-
 def clean_edges(edges: DataFrame) -> DataFrame:
     """Distinct directed edges without self-loops."""
     return edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
@@ -60,12 +57,16 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 # --- state folders -----------------------------------------------------------------
 
+_ROUND_LOG = "k INT, path STRING, rows BIGINT"
+
+
 class _Rounds:
-    """Finished rounds of one search, stored as ``<root>/round=NNNNN-<id>`` Parquet folders.
+    """Finished rounds of one search below a state folder.
 
-    Every attempt at a round writes a folder of its own and a round counts as finished
-    once its folder has a ``_SUCCESS`` marker, so nothing is ever overwritten: an
-    attempt cut short by a stop leaves an unmarked folder that is simply ignored.
+    Every attempt at a round writes a folder of its own, ``round=NNNNN-<id>``, and is
+    then recorded in the folder's log (:mod:`fieldflow.sources.logs`). Only recorded
+    rounds are read, so an attempt cut short by a stop is ignored and nothing is ever
+    overwritten. The log's first entry (``k = -1``) holds the search parameters.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
@@ -73,56 +74,44 @@ class _Rounds:
         self.root = root.rstrip("/")
         self.schema = schema
         self.paths: dict[int, str] = {}
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self.fs = self._Path(self.root).getFileSystem(
-            spark.sparkContext._jsc.hadoopConfiguration())
+        self.sizes: dict[int, int] = {}
 
     def finished(self) -> list[int]:
         """The unbroken run of finished rounds from round 0."""
-        root = self._Path(self.root)
-        found: dict[int, str] = {}
-        if self.fs.exists(root):
-            for status in self.fs.listStatus(root):
-                name = status.getPath().getName()
-                m = _ROUND.match(name)
-                if m and self.fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                    k = int(m.group(1))
-                    found[k] = min(found.get(k, name), name)
+        found: dict[int, tuple[str, int]] = {}
+        for entry in read_entries(self.spark, self.root, _ROUND_LOG):
+            if entry["k"] >= 0:
+                best = found.get(entry["k"])
+                if best is None or entry["path"] < best[0]:
+                    found[entry["k"]] = (entry["path"], entry["rows"])
         run = []
         while len(run) in found:
             k = len(run)
-            self.paths[k] = f"{self.root}/{found[k]}"
+            self.paths[k], self.sizes[k] = found[k]
             run.append(k)
         return run
 
     def check_params(self, params: dict) -> None:
         """Record the search parameters, or refuse to resume a different search."""
-        meta = self._Path(self.root, "_search.json")
         text = json.dumps(params, sort_keys=True)
-        if self.fs.exists(meta):
-            stream = self.fs.open(meta)
-            try:
-                stored = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils \
-                    .toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            if stored != text:
-                raise ValueError(f"{self.root} holds another search: {stored}")
+        stored = [e["path"] for e in read_entries(self.spark, self.root, _ROUND_LOG)
+                  if e["k"] == -1]
+        if stored:
+            if stored[0] != text:
+                raise ValueError(f"{self.root} holds another search: {stored[0]}")
             return
-        out = self.fs.create(meta, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
+        append_entry(self.spark, self.root, {"k": -1, "path": text, "rows": 0}, _ROUND_LOG)
 
     def write(self, k: int, df: DataFrame) -> int:
-        """Write round ``k`` and return its number of rows, counted during the write."""
+        """Write and record round ``k``; returns its number of rows, counted during the
+        write."""
         path = f"{self.root}/round={k:05d}-{uuid.uuid4().hex[:12]}"
         seen = Observation(f"search-round-{uuid.uuid4().hex}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        self.paths[k] = path
-        return int(seen.get["rows"])
+        rows = int(seen.get["rows"])
+        append_entry(self.spark, self.root, {"k": k, "path": path, "rows": rows}, _ROUND_LOG)
+        self.paths[k], self.sizes[k] = path, rows
+        return rows
 
     def read(self, ks: list[int]) -> DataFrame:
         if not ks:
@@ -163,7 +152,7 @@ def search_rounds(edges: DataFrame, source: int, max_hops: int | None = None,
         size = state.write(0, seed)
         done = [0]
     else:
-        size = state.read([done[-1]]).count()
+        size = state.sizes[done[-1]]
     while size > 0 and (max_hops is None or done[-1] < max_hops):
         k = done[-1]
         frontier = _maybe_broadcast(state.read([k]), size, 40 + 8 * (k + 1))
@@ -234,7 +223,7 @@ def multi_source_distances(edges: DataFrame, sources: list[int],
         size = state.write(0, seed)
         done = [0]
     else:
-        size = state.read([done[-1]]).count()
+        size = state.sizes[done[-1]]
     while size > 0:
         k = done[-1]
         frontier = _maybe_broadcast(state.read([k]), size, 48)
@@ -296,7 +285,7 @@ def update_shortest_paths(stored: DataFrame, old_edges: DataFrame, new_edges: Da
         size = state.write(0, improving(offers.unionByName(seed), []))
         done = [0]
     else:
-        size = state.read([done[-1]]).count()
+        size = state.sizes[done[-1]]
     while size > 0:
         k = done[-1]
         frontier = _maybe_broadcast(state.read([k]), size, 256)

@@ -80,7 +80,7 @@ def test_customer_table_merge_job(spark, scratch):
     write_table_version(read_table(spark, folder, "buyers"), root)
     path = customers.write_customer_table_merge(spark, root, read_table(spark, folder,
                                                                         "ledger_lines"))
-    assert path.endswith("v000002")
+    assert "/v000002-" in path
     merged = read_table_version(spark, root)
     assert sorted(merged.collect()) == sorted(customers.customer_table_merge(spark, folder)
                                               .collect())
