@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 LOG_FOLDER = "_log"
 
@@ -20,8 +21,10 @@ def log_path(root: str) -> str:
 
 def append_entry(spark: SparkSession, root: str, entry: dict, schema: str) -> None:
     """Record one finished step under ``root``."""
-    spark.createDataFrame([entry], schema).coalesce(1).write.mode("append") \
-        .parquet(log_path(root))
+    fields = [part.strip().split(" ", 1) for part in schema.split(",")]
+    row = spark.range(0, 1, 1, numPartitions=1).select(*[F.lit(entry[name]).cast(dtype).alias(name)
+                                  for name, dtype in fields])
+    row.write.mode("append").parquet(log_path(root))
 
 
 def read_entries(spark: SparkSession, root: str, schema: str) -> list[Row]:
