@@ -19,8 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldflow.functions.clock import (PS_PER_MINUTE, PS_PER_MS, in_play, int_div,
-                                       load_periods, period_name)
+from fieldflow.functions.clock import (PS_PER_MINUTE, PS_PER_MS, Period, in_play, int_div,
+                                       period_name)
 from fieldflow.functions.geometry import planar_distance
 from fieldflow.operators.sequence import max_before, previous_row
 
@@ -38,6 +38,16 @@ def with_position(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
+def _small_periods(match_periods: DataFrame) -> list[Period] | None:
+    """The periods as constants when the register is small, else None (one bounded read)."""
+    rows = match_periods.select("period", "start_ps", "end_ps") \
+        .limit(MAX_LITERAL_PERIODS + 1).collect()
+    if len(rows) > MAX_LITERAL_PERIODS:
+        return None
+    return sorted((Period(r["period"], r["start_ps"], r["end_ps"]) for r in rows),
+                  key=lambda p: (p.start_ps, p.name))
+
+
 def with_period(samples: DataFrame, match_periods: DataFrame, outside: str | None = None,
                 column: str = "period") -> DataFrame:
     """Add the name of the period of play holding each sample's time.
@@ -45,9 +55,8 @@ def with_period(samples: DataFrame, match_periods: DataFrame, outside: str | Non
     A small period register becomes a literal CASE expression (no join). A larger one
     is joined on minute buckets of the clock, then filtered to the exact spans.
     """
-    rows = match_periods.limit(MAX_LITERAL_PERIODS + 1).count()
-    if rows <= MAX_LITERAL_PERIODS:
-        periods = load_periods(match_periods, MAX_LITERAL_PERIODS)
+    periods = _small_periods(match_periods)
+    if periods is not None:
         return samples.withColumn(column, period_name(periods, F.col("ts_ps"), outside))
     spans = match_periods.select(
         F.col("period").alias("_name"), F.col("start_ps").alias("_start"),
@@ -64,10 +73,9 @@ def with_period(samples: DataFrame, match_periods: DataFrame, outside: str | Non
 
 def in_play_samples(samples: DataFrame, match_periods: DataFrame) -> DataFrame:
     """Samples inside a period of play, tagged with the period's name."""
-    rows = match_periods.limit(MAX_LITERAL_PERIODS + 1).count()
-    if rows <= MAX_LITERAL_PERIODS:
+    periods = _small_periods(match_periods)
+    if periods is not None:
         # Filter first so the span test reaches the scan as a pushed-down predicate.
-        periods = load_periods(match_periods, MAX_LITERAL_PERIODS)
         return samples.where(in_play(periods)).withColumn("period", period_name(periods))
     return with_period(samples, match_periods).where(F.col("period").isNotNull())
 
