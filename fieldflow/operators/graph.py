@@ -38,6 +38,12 @@ def vertices_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
 
 
+def both_directions(edges: DataFrame) -> DataFrame:
+    """The edges together with their reverses, for searches on an undirected graph."""
+    return edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """Every vertex with its out- and in-degree (repeats and self-loops counted)."""
     ends = edges.select(F.explode(F.array(

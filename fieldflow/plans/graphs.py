@@ -46,6 +46,13 @@ def shortest_paths_limited(spark: SparkSession, data_dir: str, source: int = DEF
                                 state_dir=state_dir)
 
 
+def shortest_paths_undirected(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE,
+                              state_dir: str | None = None) -> DataFrame:
+    """Shortest paths from ``source`` when every edge may be followed both ways."""
+    return graph.shortest_paths(graph.both_directions(_links(spark, data_dir)), source,
+                                state_dir=state_dir)
+
+
 def path_report_compact(spark: SparkSession, data_dir: str,
                         source: int = DEFAULT_SOURCE) -> DataFrame:
     """Shortest paths as compact text lines (``inf`` when unreachable)."""

@@ -90,6 +90,14 @@ def test_matches_model_on_links(spark, sf0001, scratch):
     assert limited == model_paths(links, 1, max_hops=2)
 
 
+def test_undirected_matches_model(spark, sf0001, scratch):
+    links = [tuple(r) for r in duckdb.sql(
+        f"select src, dst from '{sf0001}/links.parquet'").fetchall()]
+    got = as_dict(graphs.shortest_paths_undirected(spark, sf0001, 1,
+                                                   state_dir=f"{scratch}/u").collect())
+    assert got == model_paths(links + [(d, s) for s, d in links], 1)
+
+
 def test_resume_after_stop(spark, sf0001, scratch):
     state = f"{scratch}/resume"
     links = graphs._links(spark, sf0001)
