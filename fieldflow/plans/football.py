@@ -80,7 +80,9 @@ FROM s GROUP BY ALL
 """
 
 # In-play positioned samples with the step from the previous such sample and the
-# start of every 5-minute window (starting each minute) that holds the sample.
+# start of every 5-minute window (starting each minute) that holds the sample. The
+# queries below rank windows on means rounded to 6 places, so that windows holding the
+# same samples tie whatever order the database sums them in.
 _WINDOWED_SAMPLES_SQL = """
 WITH {prelude}s AS (
   SELECT t.match_id, t.sensor_id, t.ts_ps, t.seq, t.x, t.y, t.ts_ps // 1000000000 AS ms
@@ -128,7 +130,7 @@ BEST_WINDOW_PER_SENSOR_SQL = _WINDOWED_SAMPLES_SQL.format(prelude="", source="tr
 SELECT match_id, sensor_id, window_start_ms, first_ts_ps, last_ts_ps, mean_step
 FROM m WHERE mean_step IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY match_id, sensor_id
-                           ORDER BY mean_step DESC, window_start_ms) = 1
+                           ORDER BY round(mean_step, 6) DESC, window_start_ms) = 1
 """
 
 
@@ -142,10 +144,10 @@ def highest_avg_movement(spark: SparkSession, data_dir: str,
 HIGHEST_AVG_MOVEMENT_SQL = _WINDOWED_SAMPLES_SQL.format(
     prelude="", source="tracking", sensor_filter="AND t.sensor_id = 16") + """
 , m AS (SELECT *, CASE WHEN samples > 1 THEN track_mm / (samples - 1) END AS mean_step FROM win),
-r AS (SELECT *, max(mean_step) OVER (PARTITION BY match_id ORDER BY window_start_ms
-                                     ROWS UNBOUNDED PRECEDING) AS best FROM m),
-earliest AS (SELECT match_id, mean_step, min(window_start_ms) AS ws FROM m
-             WHERE mean_step IS NOT NULL GROUP BY ALL)
+r AS (SELECT *, max(round(mean_step, 6)) OVER (PARTITION BY match_id ORDER BY window_start_ms
+                                               ROWS UNBOUNDED PRECEDING) AS best FROM m),
+earliest AS (SELECT match_id, round(mean_step, 6) AS mean_step, min(window_start_ms) AS ws
+             FROM m WHERE mean_step IS NOT NULL GROUP BY ALL)
 SELECT r.match_id, r.window_start_ms, b.first_ts_ps, b.last_ts_ps, b.mean_step
 FROM r LEFT JOIN earliest e ON e.match_id = r.match_id AND e.mean_step = r.best
 LEFT JOIN m b ON b.match_id = e.match_id AND b.window_start_ms = e.ws
@@ -448,10 +450,10 @@ txt AS (SELECT path AS match_id, line_no AS seq, sensor_id, ts_ps, x, y FROM sg
 HIGHEST_AVG_MOVEMENT_FROM_TEXT_SQL = _WINDOWED_SAMPLES_SQL.format(
     prelude=_TEXT_SAMPLES_CTE, source="txt", sensor_filter="AND t.sensor_id = 16") + """
 , m AS (SELECT *, CASE WHEN samples > 1 THEN track_mm / (samples - 1) END AS mean_step FROM win),
-r AS (SELECT *, max(mean_step) OVER (PARTITION BY match_id ORDER BY window_start_ms
-                                     ROWS UNBOUNDED PRECEDING) AS best FROM m),
-earliest AS (SELECT match_id, mean_step, min(window_start_ms) AS ws FROM m
-             WHERE mean_step IS NOT NULL GROUP BY ALL)
+r AS (SELECT *, max(round(mean_step, 6)) OVER (PARTITION BY match_id ORDER BY window_start_ms
+                                               ROWS UNBOUNDED PRECEDING) AS best FROM m),
+earliest AS (SELECT match_id, round(mean_step, 6) AS mean_step, min(window_start_ms) AS ws
+             FROM m WHERE mean_step IS NOT NULL GROUP BY ALL)
 SELECT r.match_id AS path, r.window_start_ms, b.first_ts_ps, b.last_ts_ps, b.mean_step
 FROM r LEFT JOIN earliest e ON e.match_id = r.match_id AND e.mean_step = r.best
 LEFT JOIN m b ON b.match_id = e.match_id AND b.window_start_ms = e.ws
