@@ -172,7 +172,8 @@ def search_rounds(edges: DataFrame, source: int, max_hops: int | None = None,
         size = state.write(k + 1, new)
         done.append(k + 1)
     adjacency.unpersist()
-    return state.read(done)
+    # A resumed search may hold more rounds than this call's hop limit allows.
+    return state.read([k for k in done if max_hops is None or k <= max_hops])
 
 
 def shortest_paths(edges: DataFrame, source: int, max_hops: int | None = None,

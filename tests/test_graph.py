@@ -109,6 +109,10 @@ def test_resume_after_stop(spark, sf0001, scratch):
     resumed = as_dict(graph.shortest_paths(links, 1, state_dir=state).collect())
     fresh = as_dict(graph.shortest_paths(links, 1, state_dir=f"{scratch}/fresh").collect())
     assert resumed == fresh
+    # Reusing the finished search with a smaller hop limit keeps only the allowed rounds.
+    limited = as_dict(graph.shortest_paths(links, 1, max_hops=2, state_dir=state).collect())
+    assert limited == as_dict(graph.shortest_paths(links, 1, max_hops=2,
+                                                   state_dir=f"{scratch}/two").collect())
     with pytest.raises(ValueError):
         graph.search_rounds(links, 2, state_dir=state)
 
