@@ -16,6 +16,23 @@ from fieldflow.sources.sensors import sample_quarantine, scan_samples
 from fieldflow.streaming import movement, zones
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store, which the stateful processors require.
+
+    Queries record their state store in their checkpoint, so this applies to queries
+    started from here on; a restart of an existing query keeps what it started with.
+    """
+    if spark.conf.get(_PROVIDER_KEY, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    if spark.conf.get(_CHANGELOG_KEY, None) is None:
+        spark.conf.set(_CHANGELOG_KEY, "true")
+
+
 def start(df: DataFrame, output_dir: str, checkpoint_dir: str, fmt: str = "parquet",
           every: str | None = None, name: str | None = None) -> StreamingQuery:
     """Append a stream to files in ``output_dir`` (``parquet`` or headerless ``csv``).
@@ -23,6 +40,7 @@ def start(df: DataFrame, output_dir: str, checkpoint_dir: str, fmt: str = "parqu
     ``every`` is a processing-time trigger interval such as ``"10 seconds"``; without
     it the job processes what is available and stops.
     """
+    use_rocksdb_state(df.sparkSession)
     writer = (df.writeStream.format(fmt).outputMode("append")
               .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
     if fmt == "csv":
