@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -109,12 +109,11 @@ class _Rounds:
         append_entry(self.spark, self.root, {"k": -1, "path": text, "rows": 0}, _ROUND_LOG)
 
     def write(self, k: int, df: DataFrame) -> int:
-        """Write and record round ``k``; returns its number of rows, counted during the
-        write."""
+        """Write and record round ``k``; returns its number of rows (read from the Parquet
+        footers of the written folder)."""
         path = f"{self.root}/round={k:05d}-{uuid.uuid4().hex[:12]}"
-        seen = Observation(f"search-round-{uuid.uuid4().hex}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(seen.get["rows"])
+        df.write.mode("errorifexists").parquet(path)
+        rows = self.spark.read.schema(self.schema).parquet(path).count()
         append_entry(self.spark, self.root, {"k": k, "path": path, "rows": rows}, _ROUND_LOG)
         self.paths[k], self.sizes[k] = path, rows
         return rows
