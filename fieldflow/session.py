@@ -65,8 +65,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
     Used where a large intermediate result feeds several later steps: they read the
-    checkpoint instead of recomputing it from the source, and the lineage stops here,
-    so a lost executor only costs the work after it.
+    written table instead of recomputing it from the source, and the lineage stops here,
+    so a lost executor only costs the work after it. A Parquet table is written rather
+    than an RDD checkpoint, which would compute ``df`` a second time. Its folder is new
+    for every call and stays until the checkpoint folder is cleared.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
