@@ -51,7 +51,8 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             grams = mix(grams ^ hashes[k:k + len(grams)])
         for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
             if hi - lo >= words:
-                yield np.unique(grams[lo:hi - words + 1])
+                found = np.sort(grams[lo:hi - words + 1])
+                yield found[np.concatenate([[True], found[1:] != found[:-1]])]
             else:
                 short = hashes[lo:lo + 1].copy()
                 for k in range(lo + 1, hi):
@@ -158,8 +159,9 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
             sizes, ones, twos, heads = [], [], [], []
             for found in shingle_sets(batch.column(1), words):
                 sizes.append(len(found))
-                ones.append(mix(found).sum(dtype=np.uint64))
-                twos.append(mix(found ^ np.uint64(0x5555555555555555)).sum(dtype=np.uint64))
+                # Two sums over hashes: equal sets have equal sums, others meet by chance.
+                ones.append(found.sum(dtype=np.uint64))
+                twos.append((found * found).sum(dtype=np.uint64))
                 if len(common) and len(found):
                     at = np.minimum(np.searchsorted(common, found), len(common) - 1)
                     late = common[at] == found
