@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldflow.llm import language_id, quality
+from fieldflow.llm import jaccard, language_id, packing, quality, repeats
 from fieldflow.sources.tables import read_table
 
 
@@ -36,3 +38,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     found = quality.score(docs, trees, keep=["doc_id"])
     return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of every document under links of 80 % shared five-word shingles."""
+    return jaccard.similar_components(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 200 bytes found twice are cut out."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None
+                       ) -> DataFrame:
+    """All documents as token pieces, packed into sequences of 2,048.
+
+    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack(packing.token_pieces(docs, tokenizer))

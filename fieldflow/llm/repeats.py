@@ -202,13 +202,14 @@ def _sort_shards(source: DataFrame, open_: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key: str = "doc_id",
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, whole_characters: bool = False) -> DataFrame:
     """Cut repeated passages out of every text.
 
     Returns the columns ``keep`` (default: all but the text) with ``kept`` (the bytes that
     stay, end to end), ``n_bytes`` (before), ``n_removed`` and ``n_spans`` (runs removed). A
     null text counts as empty. Copies are judged on the input, so all of them go, the first
-    one included. ``key`` must be a unique, non-null integer.
+    one included. With ``whole_characters`` a character that a cut
+    splits goes as a whole. ``key`` must be a unique, non-null integer.
     """
     made = ["kept", "n_bytes", "n_removed", "n_spans"]
     keep = [c for c in (keep if keep is not None else docs.columns)
@@ -232,6 +233,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
                         count += 1
                     at = max(at, span["stop"])
                 parts.append(whole[at:])
+                if whole_characters and count:
+                    parts = [p.decode("utf-8", "ignore").encode() for p in parts]
                 kept.append(b"".join(parts))
                 sizes.append(len(whole))
                 removed.append(len(whole) - len(kept[-1]))
