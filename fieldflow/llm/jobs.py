@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldflow.llm import jaccard, language_id, packing, quality, repeats
+from fieldflow.llm import jaccard, language_id, nearest, packing, quality, repeats
 from fieldflow.sources.tables import read_table
 
 
@@ -61,3 +61,17 @@ def training_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read_table(spark, data_dir, "documents")
     return packing.pack(packing.token_pieces(docs, tokenizer))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 best matches of every hundredth embedding among all others.
+
+    Components are turned into whole numbers, 1,024 to one, so that scores are exact. Vectors
+    that are null or hold a null or a number that isn't finite take no part.
+    """
+    rows = read_table(spark, data_dir, "embeddings")
+    parts = F.col("embedding").cast("array<double>")
+    sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = rows.where(parts.isNotNull() & sound).select(
+        "vec_id", F.transform(parts, lambda x: F.floor(x * 1024)).alias("vector"))
+    return nearest.top_scores(rows, rows.where("vec_id % 100 = 0"))
