@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldflow.llm import jaccard, language_id, nearest, packing, quality, repeats
+from fieldflow.llm import (jaccard, language_id, nearest, packing, quality, repeats, rules,
+                           sentencepieces)
 from fieldflow.sources.tables import read_table
 
 
@@ -75,3 +76,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.where(parts.isNotNull() & sound).select(
         "vec_id", F.transform(parts, lambda x: F.floor(x * 1024)).alias("vector"))
     return nearest.top_scores(rows, rows.where("vec_id % 100 = 0"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    return rules.judge(read_table(spark, data_dir, "documents"))
+
+
+def sentencepiece_tokens(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """SentencePiece tokens of every document, decoded again and compared.
+
+    ``model`` defaults to ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR`` names.
+    """
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepieces.encode_and_decode(read_table(spark, data_dir, "documents"), model)

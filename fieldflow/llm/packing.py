@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fieldflow.llm.texts import byte_blocks, is_space_table, span_hashes
 from fieldflow.session import materialize
@@ -69,9 +70,9 @@ class WordEncoder:
     It suits tokenizers that drop white space and encode words apart from each other.
     """
 
-    def __init__(self, path: str, max_words: int = 2_000_000):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, tokenizer, split=units, max_words: int = 2_000_000):
+        self.tokenizer = tokenizer
+        self.split = split
         self.specials = [t.content.encode() for t in
                          self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
@@ -86,7 +87,7 @@ class WordEncoder:
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.known) + len(words) > self.max_words:
             self._forget()
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = self.encode_words(words)
         sizes = np.array([len(x) for x in found], dtype=np.int64)
         flat = np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(sizes.sum()))
         firsts = len(self.ids) + np.cumsum(sizes) - sizes
@@ -97,6 +98,9 @@ class WordEncoder:
         self.firsts = np.concatenate([self.firsts, firsts])[order]
         self.sizes = np.concatenate([self.sizes, sizes])[order]
 
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts of a block, end to end, and where each text's ids start."""
         whole = data.tobytes()
@@ -108,7 +112,7 @@ class WordEncoder:
             sizes = [len(x) for x in found]
             return (np.array([i for x in found for i in x], dtype=np.uint32),
                     np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
-        starts, ends, docs = units(data, offsets)
+        starts, ends, docs = self.split(data, offsets)
         hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True,
                                          return_inverse=True)
         at = self._find(hashes)
@@ -137,7 +141,7 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """The worker's encoder; it keeps its words from task to task."""
-    return WordEncoder(path)
+    return WordEncoder(Tokenizer.from_file(path))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
