@@ -8,9 +8,9 @@ member by member. The links found are merged into components.
 What keeps the work in proportion to the input:
 
 * equal sets are collapsed to their smallest id before anything is compared;
-* two sets with a Jaccard similarity of at least t share one of their first
-  ``n - ceil(t * n) + 1`` shingles in any common order. Only these few are exchanged, and
-  only documents that share one go on. Shingles known to be frequent come last in that order,
+* two sets with a Jaccard similarity of at least t differ in few shingles, so in any common
+  order they share some of their first ones: k of the first ``n - ceil(t * n) + k``. Only these
+  are exchanged, and only documents and groups that share enough go on. Shingles known to be frequent come last in that order,
   so that a line found everywhere brings nobody together;
 * a large group is compared in blocks of bounded size, and a block reports a spanning forest
   of its links, never all pairs.
@@ -18,6 +18,7 @@ What keeps the work in proportion to the input:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -98,6 +99,11 @@ def _least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // 100)
 
 
+def _head_size(n: int, percent: int) -> int:
+    """How many first shingles of a set are exchanged: one in twenty must be shared, or one."""
+    return min(n, n - int(_least_overlap(n, percent)) + n // 20 + 1)
+
+
 def compare_block(sets: list[np.ndarray], is_member: np.ndarray, asks: np.ndarray,
                   ids: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between the sets that ask and the members of a group's block.
@@ -166,8 +172,7 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
                     at = np.minimum(np.searchsorted(common, found), len(common) - 1)
                     late = common[at] == found
                     found = np.concatenate([found[~late], found[late]])
-                heads.append(found[:sizes[-1] + 1 - int(_least_overlap(sizes[-1], percent))]
-                             if len(found) else found)
+                heads.append(found[:_head_size(len(found), percent)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.array(sizes, np.int64)),
                  pa.array(np.array(ones, np.uint64).view(np.int64)),
@@ -180,9 +185,15 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
     firsts = materialize(sets.where("n > 0").groupBy("one", "two").agg(F.min("doc").alias("first")))
     heads = sets.join(firsts.select(F.col("first").alias("doc")), "doc") \
         .select("doc", "n", F.size("head").alias("width"), F.explode("head").alias("shingle"))
-    shared = materialize(
-        heads.withColumn("docs", F.count("*").over(Window.partitionBy("shingle")))
-        .where("docs > 1").drop("docs"))
+    # Linked sets differ in size by a factor of 100 / percent at most. With sizes in classes of
+    # that width, and every document also in the class above its own, they share a class.
+    width = math.log(100 / percent + 1e-4)
+    size_class = F.floor(F.log("n") / width)
+    met = lambda rows, *keys: rows.withColumn("docs", F.count("*").over(Window.partitionBy(*keys))) \
+        .where("docs > 1").drop("docs")
+    shared = materialize(met(
+        met(heads, "shingle").withColumn("class", F.explode(F.array(size_class, size_class + 1))),
+        "shingle", "class"))
 
     links = _compare_groups(source, shared, words, percent)
     joined = components(links)
@@ -194,13 +205,19 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
 
 def _compare_groups(source: DataFrame, shared: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``(src, dst)`` among the documents of ``shared`` (``doc, n, width, shingle``)."""
+    """Links ``(src, dst)`` among the documents of ``shared``, which meet where ``shingle`` and
+    size ``class`` are equal."""
     # The document that shares most of its first shingles is likely the original of a
     # group of edited copies. Each document joins the leader it shares most shingles with.
-    fame = shared.groupBy("doc").agg((F.count("*") / F.first("width")).alias("fame"))
-    leaders = shared.join(fame, "doc").groupBy("shingle").agg(
+    # The partner may be smaller and then promises fewer shared ones.
+    enough = F.floor(F.col("n") * percent / 2000) + 1
+    fame = shared.groupBy("doc").agg(
+        F.count_distinct("shingle").alias("met"), F.first("n").alias("n"), F.first("width").alias("width")) \
+        .where(F.col("met") >= enough).select("doc", (F.col("met") / F.col("width")).alias("fame"))
+    shared = materialize(shared.join(fame, "doc"))
+    leaders = shared.groupBy("shingle", "class").agg(
         F.max(F.struct("fame", (-F.col("doc")).alias("minus"))).alias("top"))
-    named = shared.join(leaders, "shingle") \
+    named = shared.join(leaders, ["shingle", "class"]) \
         .select("shingle", "doc", "n", (-F.col("top.minus")).alias("leader"))
     group_of = materialize(
         named.groupBy("doc", "leader").agg(F.count("*").alias("times"), F.first("n").alias("n"))
@@ -209,10 +226,11 @@ def _compare_groups(source: DataFrame, shared: DataFrame, words: int, percent: i
         .select("doc", "n", (-F.col("top.minus")).alias("group")))
     # Which documents of other groups share a first shingle with a group. One direction is
     # enough: the members of the smaller group are held against the greater one.
-    placed = shared.select("doc", "shingle").join(group_of, "doc")
-    unions = placed.select("shingle", F.col("group").alias("other")).distinct()
-    asked = placed.join(unions, "shingle").where("group < other") \
-        .select("doc", "n", F.col("other").alias("group")).distinct()
+    placed = shared.select("doc", "shingle", "class").join(group_of, "doc")
+    unions = placed.select("shingle", "class", F.col("group").alias("other")).distinct()
+    asked = placed.join(unions, ["shingle", "class"]).where("group < other") \
+        .groupBy("doc", "n", F.col("other").alias("group")).agg(F.count("*").alias("met")) \
+        .where(F.col("met") >= enough).drop("met")
     rows = group_of.withColumn("member", F.lit(True)) \
         .unionByName(asked.withColumn("member", F.lit(False)))
     # Blocks: members are dealt over the rows of a grid, all that is held against them over
