@@ -224,13 +224,25 @@ def _compare_groups(source: DataFrame, shared: DataFrame, words: int, percent: i
         .groupBy("doc").agg(F.max(F.struct("times", (-F.col("leader")).alias("minus"))).alias("top"),
                             F.first("n").alias("n"))
         .select("doc", "n", (-F.col("top.minus")).alias("group")))
-    # Which documents of other groups share a first shingle with a group. One direction is
-    # enough: the members of the smaller group are held against the greater one.
-    placed = shared.select("doc", "shingle", "class").join(group_of, "doc")
-    unions = placed.select("shingle", "class", F.col("group").alias("other")).distinct()
-    asked = placed.join(unions, ["shingle", "class"]).where("group < other") \
-        .groupBy("doc", "n", F.col("other").alias("group")).agg(F.count("*").alias("met")) \
-        .where(F.col("met") >= enough).drop("met")
+    # A leader's own leader is at least as good, so groups that follow each other join up.
+    for _ in range(3):
+        above = group_of.select(F.col("doc").alias("group"), F.col("group").alias("above"))
+        group_of = group_of.join(above, "group").select("doc", "n", F.col("above").alias("group"))
+    group_of = materialize(group_of)
+    # Which groups share enough first shingles. One direction is enough: the members of the
+    # group with fewer are held against the other one.
+    unions = shared.select("doc", "shingle", "class").join(group_of, "doc") \
+        .groupBy("shingle", "class", "group").agg(F.min("n").alias("n"))
+    others = unions.select("shingle", "class", F.col("group").alias("other"))
+    pairs = unions.join(others, ["shingle", "class"]).where("group < other") \
+        .groupBy("group", "other").agg(F.count("*").alias("met"), F.min("n").alias("n")) \
+        .where(F.col("met") >= enough).select("group", "other")
+    sizes = group_of.groupBy("group").agg(F.count("*").alias("size"))
+    pairs = pairs.join(sizes, "group") \
+        .join(sizes.select(F.col("group").alias("other"), F.col("size").alias("other_size")), "other") \
+        .select(F.expr("if(size <= other_size, group, other)").alias("group"),
+                F.expr("if(size <= other_size, other, group)").alias("other"))
+    asked = group_of.join(pairs, "group").select("doc", "n", F.col("other").alias("group"))
     rows = group_of.withColumn("member", F.lit(True)) \
         .unionByName(asked.withColumn("member", F.lit(False)))
     # Blocks: members are dealt over the rows of a grid, all that is held against them over
