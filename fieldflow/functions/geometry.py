@@ -60,13 +60,6 @@ def load_areas(pitch_areas: DataFrame, max_rows: int = 64) -> list[Area]:
                         r["goal_side"]) for r in rows), key=lambda a: a.name)
 
 
-def area_named(areas: list[Area], name: str) -> Area:
-    for area in areas:
-        if area.name == name:
-            return area
-    raise KeyError(f"no pitch area {name!r}")
-
-
 def region(areas: list[Area], x: Column | None = None, y: Column | None = None) -> Column:
     """The area (``A``), goal (``goal_A``) or ``none`` a point lies in."""
     expr = None

@@ -129,7 +129,16 @@ def _maybe_broadcast(frontier: DataFrame, rows: int, row_bytes: int) -> DataFram
 
 
 def _partitioned_edges(edges: DataFrame) -> DataFrame:
-    return clean_edges(edges).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    """Distinct edges, cached as the deduplication spreads them: by both ends, so that the
+    edges of a hub lie in many partitions."""
+    return clean_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _fingerprint(edges: DataFrame) -> list[int]:
+    """Number and order-free hashes of the edges, to tell one graph from another."""
+    code = F.xxhash64("src", "dst")
+    row = edges.agg(F.count("*"), F.bit_xor(code), F.sum(F.shiftright(code, 24))).first()
+    return [int(x or 0) for x in row]
 
 
 # --- single source -----------------------------------------------------------------
@@ -147,7 +156,7 @@ def search_rounds(edges: DataFrame, source: int, max_hops: int | None = None,
     """
     spark = edges.sparkSession
     state = _Rounds(spark, state_dir or scratch_folder(spark, "shortest-paths"), _PATH_STATE)
-    state.check_params({"kind": "single-source", "source": int(source)})
+    state.check_params({"kind": "single-source", "source": int(source), "edges": _fingerprint(edges)})
     done = state.finished()
     if not done:
         seed = vertices_of(edges).where(F.col("vertex") == F.lit(source)).select(
@@ -220,7 +229,7 @@ def multi_source_distances(edges: DataFrame, sources: list[int],
     spark = edges.sparkSession
     unique = sorted({int(s) for s in sources})
     state = _Rounds(spark, state_dir or scratch_folder(spark, "multi-source"), _MULTI_STATE)
-    state.check_params({"kind": "multi-source", "sources": unique})
+    state.check_params({"kind": "multi-source", "sources": unique, "edges": _fingerprint(edges)})
     done = state.finished()
     if not done:
         wanted = spark.createDataFrame([(s,) for s in unique], "vertex BIGINT")
@@ -265,8 +274,9 @@ def update_shortest_paths(stored: DataFrame, old_edges: DataFrame, new_edges: Da
     """
     spark = stored.sparkSession
     state = _Rounds(spark, state_dir or scratch_folder(spark, "path-update"), _CHANGE_STATE)
-    state.check_params({"kind": "update", "source": int(source)})
     all_edges = old_edges.select("src", "dst").unionByName(new_edges.select("src", "dst"))
+    state.check_params({"kind": "update", "source": int(source), "edges": _fingerprint(all_edges),
+                        "new": _fingerprint(new_edges)})
     adjacency = _partitioned_edges(all_edges)
     current = (stored.where(F.col("distance").isNotNull())
                .select("vertex", F.struct("distance", "path").alias("label"))
@@ -299,7 +309,8 @@ def update_shortest_paths(stored: DataFrame, old_edges: DataFrame, new_edges: Da
             size = state.sizes[done[-1]]
         while size > 0:
             k = done[-1]
-            frontier = _maybe_broadcast(state.read([k]), size, 256)
+            longest = state.read([k]).agg(F.max("distance")).first()[0]
+            frontier = _maybe_broadcast(state.read([k]), size, 48 + 8 * (longest + 1))
             offers = frontier.join(adjacency, frontier["vertex"] == adjacency["src"]).select(
                 adjacency["dst"].alias("vertex"), (frontier["distance"] + 1).alias("distance"),
                 F.array_append(frontier["path"], adjacency["dst"]).alias("path"))

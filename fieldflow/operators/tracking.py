@@ -19,8 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldflow.functions.clock import (PS_PER_MINUTE, PS_PER_MS, Period, in_play, int_div,
-                                       period_name)
+from fieldflow.functions.clock import PS_PER_MINUTE, PS_PER_MS, int_div
 from fieldflow.functions.geometry import planar_distance
 from fieldflow.operators.sequence import max_before, previous_row
 
@@ -30,7 +29,6 @@ WINDOW_SLIDE_MS = 60 * 1000
 ORDER_BUCKET_PS = PS_PER_MINUTE
 # Arrival-number span of the buckets used for running maxima in arrival order.
 ARRIVAL_BUCKET = 1 << 16
-MAX_LITERAL_PERIODS = 64
 
 
 def with_position(samples: DataFrame) -> DataFrame:
@@ -38,46 +36,33 @@ def with_position(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
-def _small_periods(match_periods: DataFrame) -> list[Period] | None:
-    """The periods as constants when the register is small, else None (one bounded read)."""
-    rows = match_periods.select("period", "start_ps", "end_ps") \
-        .limit(MAX_LITERAL_PERIODS + 1).collect()
-    if len(rows) > MAX_LITERAL_PERIODS:
-        return None
-    return sorted((Period(r["period"], r["start_ps"], r["end_ps"]) for r in rows),
-                  key=lambda p: (p.start_ps, p.name))
-
-
 def with_period(samples: DataFrame, match_periods: DataFrame, outside: str | None = None,
                 column: str = "period") -> DataFrame:
     """Add the name of the period of play holding each sample's time.
 
-    A small period register becomes a literal CASE expression (no join). A larger one
-    is joined on minute buckets of the clock, then filtered to the exact spans.
+    Where periods overlap, the one that starts first counts (then the smaller name), so every
+    sample gives one row. The register is listed by minute of the clock and joined on the
+    minute; this works alike for registers of any size, in batch and in streams.
     """
-    periods = _small_periods(match_periods)
-    if periods is not None:
-        return samples.withColumn(column, period_name(periods, F.col("ts_ps"), outside))
-    spans = match_periods.select(
-        F.col("period").alias("_name"), F.col("start_ps").alias("_start"),
-        F.col("end_ps").alias("_end"),
+    spans = match_periods.where(F.col("start_ps") < F.col("end_ps")).select(
         F.explode(F.sequence(int_div(F.col("start_ps"), PS_PER_MINUTE),
-                             int_div(F.col("end_ps") - 1, PS_PER_MINUTE))).alias("_b"))
-    keyed = samples.withColumn("_b", int_div(F.col("ts_ps"), PS_PER_MINUTE))
-    cond = ((keyed["_b"] == spans["_b"]) & (keyed["ts_ps"] >= spans["_start"])
-            & (keyed["ts_ps"] < spans["_end"]))
-    joined = keyed.join(spans, cond, "left")
-    return joined.withColumn(column, F.coalesce(F.col("_name"), F.lit(outside).cast("string"))) \
-        .drop("_b", "_name", "_start", "_end")
+                             int_div(F.col("end_ps") - 1, PS_PER_MINUTE))).alias("_minute"),
+        F.struct("start_ps", "period", "end_ps").alias("span")) \
+        .groupBy("_minute").agg(F.array_sort(F.collect_set("span")).alias("_spans"))
+    holding = F.filter("_spans", lambda s: (F.col("ts_ps") >= s["start_ps"]) & (F.col("ts_ps") < s["end_ps"]))
+    name = F.get(holding, F.lit(0))["period"]
+    return samples.withColumn("_minute", int_div(F.col("ts_ps"), PS_PER_MINUTE)) \
+        .join(spans, "_minute", "left") \
+        .withColumn(column, F.coalesce(name, F.lit(outside).cast("string"))) \
+        .drop("_minute", "_spans")
 
 
 def in_play_samples(samples: DataFrame, match_periods: DataFrame) -> DataFrame:
     """Samples inside a period of play, tagged with the period's name."""
-    periods = _small_periods(match_periods)
-    if periods is not None:
-        # Filter first so the span test reaches the scan as a pushed-down predicate.
-        return samples.where(in_play(periods)).withColumn("period", period_name(periods))
-    return with_period(samples, match_periods).where(F.col("period").isNotNull())
+    # The overall bounds reach the scan as a pushed-down filter.
+    first, last = match_periods.agg(F.min("start_ps"), F.max("end_ps")).first()
+    bounded = samples.where((F.col("ts_ps") >= F.lit(first)) & (F.col("ts_ps") < F.lit(last)))
+    return with_period(bounded, match_periods).where(F.col("period").isNotNull())
 
 
 def step_distances(samples: DataFrame, keys: list[str], seq: str = "seq") -> DataFrame:

@@ -31,5 +31,7 @@ def read_entries(spark: SparkSession, root: str, schema: str) -> list[Row]:
     """All recorded steps under ``root`` (an empty list when nothing was recorded)."""
     try:
         return spark.read.schema(schema).parquet(log_path(root)).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from fieldflow.functions.clock import in_play, load_periods
 from fieldflow.functions.geometry import Area, in_area, in_goal, load_areas
 from fieldflow.operators.small import collect_small
+from fieldflow.operators.tracking import with_period
 from fieldflow.operators.zones import BALL_KIND
 from fieldflow.streaming.common import is_end_of_input, with_event_time
 
@@ -101,10 +101,9 @@ def _ordered_ball_samples(samples: DataFrame, sensors: DataFrame, match_periods:
     balls = [r["sensor_id"] for r in collect_small(
         sensors.where(F.col("kind") == BALL_KIND).select("sensor_id").distinct(), 10_000,
         "ball sensors")]
-    periods = load_periods(match_periods)
     wanted = (F.col("sensor_id").isin(balls) & F.col("x").isNotNull() & F.col("y").isNotNull()
-              & in_play(periods))
-    kept = samples.where(wanted | is_end_of_input())
+              & F.col("period").isNotNull())
+    kept = with_period(samples, match_periods).where(wanted | is_end_of_input())
     timed = with_event_time(kept.select("match_id", "sensor_id", "ts_ps", "seq", "x", "y"), delay)
     minutes = timed.groupBy("match_id", "sensor_id", F.window("event_time", "1 minute")) \
         .agg(F.collect_list(F.struct("ts_ps", "seq", "x", "y")).alias("pts"))

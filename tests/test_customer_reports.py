@@ -28,8 +28,8 @@ CASES = [
 def _folders():
     root = data_root()
     names = ["sf0.01"]
-    if os.path.isdir(os.path.join(os.path.dirname(root.rstrip("/")), "odd")):
-        names.append(os.path.join("..", "odd"))
+    if os.path.isdir(os.path.join(root, "odd")):
+        names.append("odd")
     return [os.path.normpath(os.path.join(root, n)) for n in names]
 
 

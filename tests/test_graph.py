@@ -213,3 +213,10 @@ def test_edge_scan_counts(spark, name):
           and try_cast(trim(string_split(t, chr(9))[1]) as bigint) is not null
           and try_cast(trim(string_split(t, chr(9))[2]) as bigint) is not null""").fetchall()[0][0]
     assert good == n
+
+
+def test_resuming_on_another_graph_is_refused(spark, scratch):
+    edges = lambda *rows: spark.createDataFrame(list(rows), "src BIGINT, dst BIGINT")
+    graph.shortest_paths(edges((1, 2), (2, 3)), 1, state_dir=f"{scratch}/state").collect()
+    with pytest.raises(ValueError, match="another search"):
+        graph.shortest_paths(edges((1, 3), (1, 4)), 1, state_dir=f"{scratch}/state")

@@ -336,3 +336,23 @@ def test_late_samples_model(spark):
     got = sorted((r["match_id"], r["seq"], r["lateness_ps"]) for r in
                  trk.late_samples(_samples(spark, rows)).collect())
     assert got == [(1, 3, 4 * S), (1, 3, 4 * S)]
+
+
+def test_single_value_line_and_line_separators(spark):
+    df = spark.createDataFrame([(5, "next\u0085line here")], "custkey BIGINT, name STRING")
+    one, two = df.select(key_value_line(F.col("custkey"), F.col("name")),
+                         key_value_line(F.col("custkey"), F.col("name"), F.lit(1.5))).first()
+    assert json.loads(one.split("\t", 1)[1]) == "next\u0085line here"
+    assert json.loads(two.split("\t", 1)[1]) == ["next\u0085line here", 1.5]
+
+
+@pytest.mark.parametrize("count", [2, 70])
+def test_overlapping_periods_give_one_row_per_sample(spark, count):
+    minute = 60 * 10**12
+    spans = [(f"p{k:02d}", k * minute, (k + 2) * minute + 5) for k in range(count)]
+    periods = spark.createDataFrame(spans, "period STRING, start_ps BIGINT, end_ps BIGINT")
+    times = [-1, 0, minute, 2 * minute + 4, 2 * minute + 5, (count + 1) * minute + 5]
+    samples = spark.createDataFrame([(t,) for t in times], "ts_ps BIGINT")
+    holding = lambda t: next((name for name, a, b in spans if a <= t < b), None)
+    found = [tuple(r) for r in trk.in_play_samples(samples, periods).select("ts_ps", "period").collect()]
+    assert sorted(found) == [(t, holding(t)) for t in times if holding(t)]
