@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldflow.operators.sequence import max_before
+from fieldflow.session import materialize
 
 MARKS = r"^(?:[ \t]*>)+"
 
@@ -48,7 +49,7 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: st
         .groupBy("c", "t", "hash").agg(F.min("level").alias("own"),
                                        F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level")) \
         .withColumn("source", F.when(F.col("own") == 0, F.col("t")))
-    linked = max_before(lines, ["c", "hash"], "t", "source", F.expr("t div 1000"), "found") \
+    linked = max_before(materialize(lines), ["c", "hash"], "t", "source", F.expr("t div 1000"), "found") \
         .where("level is not null and found is not null")
     answers = linked.groupBy("c", "t", "level", "found").agg(F.count("*").alias("times")) \
         .groupBy("c", "t").agg(F.max(F.struct((-F.col("level")).alias("near"), "times", "found")).alias("top"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldflow.operators.sequence import max_before
+from fieldflow.session import materialize
 
 # Headers a 304 answer carries on behalf of the stored response (RFC 9110, section 15.4.5).
 UPDATED_BY_304 = ["cache-control", "content-location", "date", "etag", "expires", "vary"]
@@ -52,10 +53,10 @@ def resolve_revisits(captures: DataFrame, bucket_seconds: int = 86_400) -> DataF
     rows = captures.select("record_id", canonical_url(F.col("url")).alias("url_key"), "captured_at",
                            "status", "headers", "payload_digest")
     full = (F.col("status") == 200) & F.col("payload_digest").isNotNull()
-    moments = rows.where((full | (F.col("status") == 304)) & F.col("url_key").isNotNull()
+    moments = materialize(rows.where((full | (F.col("status") == 304)) & F.col("url_key").isNotNull()
                          & F.col("captured_at").isNotNull()) \
         .select("record_id", "url_key", F.unix_micros("captured_at").alias("at"), "status") \
-        .withColumn("full", F.when(F.col("status") == 200, F.struct("at", "record_id")))
+        .withColumn("full", F.when(F.col("status") == 200, F.struct("at", "record_id"))))
     earlier = max_before(moments, ["url_key"], "at", "full",
                          F.expr(f"at div {bucket_seconds * 1_000_000}"), "found") \
         .where("status = 304").select("record_id", F.col("found.record_id").alias("original_id"))
