@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,11 @@ def units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def is_plain(unit: str) -> bool:
+    """Whether a unit is one word for any tokenizer: letters up to U+00FF, or ASCII digits."""
+    return unit.isalnum() and (unit.isascii() or unit.isalpha() and max(unit) <= "\u00ff")
+
+
 class WordEncoder:
     """Token ids of many words, each encoded only once until ``max_words`` are known.
 
@@ -76,6 +82,11 @@ class WordEncoder:
         self.specials = [t.content.encode() for t in
                          self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
+        # Which ids end a word, if the vocabulary marks them.
+        self.word_end = None
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self.word_end = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+            self.word_end[[i for t, i in tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -87,17 +98,33 @@ class WordEncoder:
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.known) + len(words) > self.max_words:
             self._forget()
-        found = self.encode_words(words)
-        sizes = np.array([len(x) for x in found], dtype=np.int64)
-        flat = np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(sizes.sum()))
+        plain = np.array([self.word_end is not None and is_plain(w) for w in words], dtype=bool)
+        joined, joined_sizes = self._encode_joined(list(compress(words, plain)))
+        found = self.encode_words(list(compress(words, ~plain)))
+        sizes = np.concatenate([joined_sizes, np.array([len(x) for x in found], dtype=np.int64)])
+        flat = np.array([i for x in found for i in x], dtype=np.uint32)
         firsts = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, flat])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
+        self.ids = np.concatenate([self.ids, joined, flat])
+        known = np.concatenate([self.known, hashes[plain], hashes[~plain]])
+        order = np.argsort(known, kind="stable")  # three sorted runs
         self.known = known[order]
         self.firsts = np.concatenate([self.firsts, firsts])[order]
         self.sizes = np.concatenate([self.sizes, sizes])[order]
 
+    def _encode_joined(self, words: list[str], together: int = 256) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of plain words end to end, and how many each has.
+
+        Many words go into one text, which costs half as much; the last id of each ends a word.
+        """
+        texts = [" ".join(words[k:k + together]) for k in range(0, len(words), together)]
+        found = [np.array(e.ids, dtype=np.uint32) for e in
+                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([*found, np.zeros(0, dtype=np.uint32)])
+        last = np.flatnonzero(self.word_end[ids]) if words else np.zeros(0, dtype=np.int64)
+        if len(last) != len(words):
+            raise ValueError(f"{len(words)} words were encoded as {len(last)}")
+        return ids, np.diff(last, prepend=-1)
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
