@@ -62,3 +62,23 @@ def max_before(df: DataFrame, keys: list[str], order: str, value: str, bucket: C
     joined = local.join(carried, keys + ["_bucket"], "left")
     return joined.withColumn(name, F.greatest("_local", "_before")) \
         .drop("_local", "_before", "_bucket")
+
+
+def number_rows(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
+                name: str) -> DataFrame:
+    """Add column ``name``: the place of each row within ``keys`` by ``order``, from 1.
+
+    ``bucket`` must be non-decreasing in ``order`` and not NULL. Rows with NULL keys are
+    numbered together.
+    """
+    staged = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    per_bucket = staged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = (Window.partitionBy(*keys).orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = per_bucket.select(
+        *[F.col(c).alias(f"_of_{c}") for c in [*keys, "_bucket"]],
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*keys, "_bucket"]]
+    return staged.withColumn("_place", F.row_number().over(within)).join(carried, same) \
+        .withColumn(name, F.col("_before") + F.col("_place")).select(*df.columns, name)

@@ -18,12 +18,12 @@ their predecessors for B. Flags are never reset, so they persist over breaks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldflow.functions.clock import int_div
 from fieldflow.functions.geometry import Area, in_area, in_goal, region
-from fieldflow.operators.sequence import previous_row
+from fieldflow.operators.sequence import number_rows, previous_row
 from fieldflow.operators.small import broadcast_if_small
 from fieldflow.operators.tracking import ORDER_BUCKET_PS, in_play_samples, with_position
 from fieldflow.session import materialize
@@ -78,10 +78,10 @@ def zone_exits(samples: DataFrame, areas: list[Area], match: str = "match_id",
 
 def number_exits(exits: DataFrame, match: str = "match_id", seq: str = "seq") -> DataFrame:
     """Add ``running_count``: rank of each exit within its match and zone by
-    (ts_ps, sensor_id, seq), from 1 without gaps. Exits are rare events, a small
-    fraction of the samples, so one task per match and zone ranks them."""
-    w = Window.partitionBy(match, "zone").orderBy("ts_ps", "sensor_id", seq)
-    return exits.withColumn("running_count", F.row_number().over(w).cast("bigint"))
+    (ts_ps, sensor_id, seq), from 1 without gaps."""
+    # Numbering reads the exits twice, so they are written once.
+    return number_rows(materialize(exits), [match, "zone"], ["ts_ps", "sensor_id", seq],
+                       int_div(F.col("ts_ps"), ORDER_BUCKET_PS), "running_count")
 
 
 def averted_goals(samples: DataFrame, areas: list[Area], match: str = "match_id",

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fieldflow.functions.clock import int_div
-from fieldflow.operators.sequence import max_before, previous_row
+from fieldflow.operators.sequence import max_before, number_rows, previous_row
 
 ROWS = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 500), st.integers(-50, 50)),
                 min_size=1, max_size=120)
@@ -43,3 +43,13 @@ def test_max_before_equals_running_max(spark, rows, width):
         (k, s, t, max((t2 for k2, s2, t2 in data if k2 == k and s2 < s), default=None))
         for k, s, t in data)
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None)
+@given(ROWS, st.sampled_from([1, 7, 1000]))
+def test_number_rows_equals_sorted_places(spark, rows, width):
+    data = [(k or None, t, i) for i, (k, t, _) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k BIGINT, t BIGINT, seq BIGINT")
+    got = {r["seq"]: r["place"] for r in number_rows(
+        df, ["k"], ["t", "seq"], int_div(F.col("t"), width), "place").collect()}
+    assert got == {d[2]: 1 + sum(e[0] == d[0] and e[1:] < d[1:] for e in data) for d in data}
