@@ -308,7 +308,7 @@ def avg_order_price_from_text(spark: SparkSession, data_dir: str,
 def write_avg_order_price_from_text(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the report as headerless CSV and the unreadable lines as a quarantine table.
 
-    Fails if ``out_dir`` already exists.
+    Fails if ``out_dir`` already holds a report.
     """
     write_csv_report(avg_order_price_from_text(spark, data_dir), f"{out_dir}/report")
     write_table(ledger.ledger_quarantine(_ledger(spark, data_dir)), f"{out_dir}/quarantine")

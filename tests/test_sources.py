@@ -84,3 +84,13 @@ def test_customer_table_merge_job(spark, scratch):
     merged = read_table_version(spark, root)
     assert sorted(merged.collect()) == sorted(customers.customer_table_merge(spark, folder)
                                               .collect())
+
+
+def test_ledger_scan_writes_rows_and_quarantine(spark, sf0001, scratch):
+    customers.write_ledger_scan(spark, sf0001, f"{scratch}/scan")
+    for name, job in (("customers", customers.customer_file_scan), ("orders", customers.order_file_scan),
+                      ("quarantine", customers.ledger_bad_lines)):
+        written = spark.read.parquet(f"{scratch}/scan/{name}")
+        expected = job(spark, sf0001)
+        assert written.columns == expected.columns
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, expected.collect()))
