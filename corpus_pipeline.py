@@ -56,9 +56,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts and pack them into training sequences of 2,048 tokens."""
+    """Encode the texts and pack them, with their token ids, into sequences of 2,048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer))
+    return packing.pack(packing.token_pieces(docs, tokenizer, with_ids=True))
 
 
 STAGES = [

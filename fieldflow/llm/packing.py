@@ -24,6 +24,8 @@ from fieldflow.session import materialize
 
 # Pieces packed together by one task.
 SHARD_PIECES = 50_000
+# Tokens packed together by one task when it carries their ids, too: 64 MB of them.
+SHARD_TOKENS = 16_000_000
 
 SPACE, LETTER, DIGIT, MARK, STICKY = range(5)
 
@@ -251,10 +253,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     Pieces are dealt at random over shards of about ``SHARD_PIECES`` that are packed apart, so
-    no task sees more; each shard leaves only its last few sequences part empty.
+    no task sees more; each shard leaves only its last few sequences part empty. Pieces with
+    ``ids`` are dealt over shards of at most about ``SHARD_TOKENS`` as well.
     """
     pieces = materialize(pieces)
     shards = pieces.count() // SHARD_PIECES + 1
+    if "ids" in pieces.columns:
+        tokens = pieces.agg(F.sum("length")).first()[0] or 0
+        shards = max(shards, tokens // SHARD_TOKENS + 1)
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
 
     def run(table: pa.Table) -> pa.Table:
