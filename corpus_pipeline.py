@@ -17,6 +17,9 @@ from fieldflow.sources.tables import read_table
 
 # Least probability of good quality with which a document stays.
 LEAST_QUALITY = 0.3
+# Least likeness to the nearest learned language with which a document stays. Texts in a learned
+# language, of 10 characters or more, lie above it; most of those in another one lie below.
+LEAST_LIKENESS = 0.25
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,9 +33,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and set ``lang`` to the language found in the text."""
+    """Drop documents in no learned language, and set ``lang`` to the language found in the text.
+
+    Texts without a letter are in no language. The languages are learned from the documents
+    that have ``lang``; without any, nothing can be told apart and all documents stay as they are.
+    """
     model = language_id.train(docs)
-    found = language_id.identify(docs, model, keep=docs.columns)
+    if not model.languages:
+        return docs
+    found = language_id.identify(docs, model, keep=docs.columns, foreign_below=LEAST_LIKENESS)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN) \
         .withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

@@ -115,12 +115,16 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Learned languages, their codewords, trigram weights per bit and the bits' reliability."""
+    """Learned languages, their codewords, trigram weights per bit and the bits' reliability.
+
+    ``typical`` is the mean margin, on the side of its codeword, of each language's own texts.
+    """
 
     languages: list[str]
     code: np.ndarray
     weights: np.ndarray
     reliability: np.ndarray
+    typical: np.ndarray
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang",
@@ -130,7 +134,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang",
     languages = [row.lang for row in rows]
     code = codewords(len(languages))
     if not rows:
-        return LanguageModel([], code, np.zeros((GRAMS, 1), np.float32), np.ones(1))
+        return LanguageModel([], code, np.zeros((GRAMS, 1), np.float32), np.ones(1), np.zeros(0))
     counts = np.array([row.counts for row in rows], dtype=np.float64)
     empty = int(_grams(np.frombuffer(b"   ", dtype=np.uint8))[0])
     counts[:, empty] = 0
@@ -144,7 +148,9 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang",
             # How far the bit's margin lies on the right side for its weakest language.
             reliability[bit] = max(1e-3, (share @ weights[:, bit] * code[:, bit]).min())
     weights[empty] = 0
-    return LanguageModel(languages, code, weights, reliability / reliability.mean())
+    own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return LanguageModel(languages, code, weights, reliability / reliability.mean(),
+                         (own @ weights * code).mean(axis=1))
 
 
 def _margins(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,13 +190,27 @@ def decode(margins: np.ndarray, sizes: np.ndarray, model: LanguageModel
     return best, belief[np.arange(len(best)), best] / belief.sum(axis=1)
 
 
+def is_foreign(margins: np.ndarray, sizes: np.ndarray, best: np.ndarray, model: LanguageModel,
+               least: float) -> np.ndarray:
+    """Whether texts lie too far from even the nearest codeword to be in its language.
+
+    That is so if a text's mean margin on the codeword's side is under ``least`` times the
+    typical one. Short texts vary more and get an allowance for it. A single learned language
+    has no margins, so nothing is foreign to it.
+    """
+    near = (margins * model.code[best]).mean(axis=1)
+    return near < (least - 1 / np.sqrt(np.maximum(sizes, 1))) * model.typical[best]
+
+
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text",
-             ambiguous_below: float = 0.6, keep: list[str] | None = None) -> DataFrame:
+             ambiguous_below: float = 0.6, keep: list[str] | None = None,
+             foreign_below: float | None = None) -> DataFrame:
     """The language of every whole text.
 
     Returns the columns ``keep`` (default: all but the text) and ``lang_pred``, ``score``
     (0 to 1) and ``ambiguous`` (a second codeword is almost as near). A text that is null
-    or has no letter gets ``und``, score 0 and ambiguous. Input columns with the names of
+    or has no letter gets ``und``, score 0 and ambiguous; with ``foreign_below`` (see
+    ``is_foreign``) so does one in no learned language. Input columns with the names of
     the results are left out.
     """
     made = ["lang_pred", "score", "ambiguous"]
@@ -210,6 +230,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text",
             if known.any():
                 margins, sizes = _margins(pc.utf8_lower(texts), model.weights)
                 best, belief = decode(margins, sizes, model)
+                if foreign_below is not None:
+                    known &= ~is_foreign(margins, sizes, best, model, foreign_below)
                 which[known], score[known] = best[known], belief[known]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(names[which], pa.string()), pa.array(score),

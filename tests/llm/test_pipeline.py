@@ -8,6 +8,8 @@ import corpus_pipeline
 from fieldflow.llm import packing
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+ENGLISH = "the quick fox and the dog walk with that old man through the town "
+GERMAN = "der schnelle Fuchs und die Katze gehen nicht mit dem alten Mann durch die Stadt "
 
 
 def frame(spark, rows):
@@ -36,3 +38,18 @@ def test_shards_of_pieces_with_ids_are_bounded_by_tokens(spark, monkeypatch):
     rows = packing.pack(pieces, 20).collect()
     assert {r.doc_id: r.ids for r in rows} == {i: [i] * 10 for i in range(100)}
     assert len({r.sequence_id >> 32 for r in rows}) > 5
+
+
+def test_documents_without_any_language_label_stay(spark):
+    docs = frame(spark, [(1, ENGLISH, None), (2, GERMAN, None), (3, "12 %", None)])
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2, 3]
+
+
+def test_only_texts_in_learned_languages_stay(spark):
+    learned = [(i, text[i % 9:] * 2, lang) for i, (text, lang) in enumerate([(ENGLISH, "en"), (GERMAN, "de")] * 10)]
+    asked = [(100, "that dog and the man", None), (101, "DIE KATZE UND DER MANN", None), (102, "the town", None),
+             (103, "Все люди рождаются свободными и равными в своем достоинстве и правах. " * 5, None),
+             (104, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. " * 5, None),
+             (105, "12 %", None)]
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, frame(spark, learned + asked), "").collect()}
+    assert found == {i: lang for i, _, lang in learned} | {100: "en", 101: "de", 102: "en"}
