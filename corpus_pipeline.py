@@ -20,6 +20,8 @@ LEAST_QUALITY = 0.3
 # Least likeness to the nearest learned language with which a document stays. Texts in a learned
 # language, of 10 characters or more, lie above it; most of those in another one lie below.
 LEAST_LIKENESS = 0.25
+# Ids made for documents that come without one start here, far above those in use.
+FIRST_MADE_ID = 1 << 62
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,8 +48,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         .withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Reduce repeated rows to one and give every document a ``doc_id`` of its own.
+
+    Rows repeat each other if id and text are equal. Documents without an id get one made for
+    this run, and so do all but one of different texts that share an id.
+    """
+    ids = docs.groupBy("doc_id").count().where("doc_id is null or count > 1").select("doc_id")
+    ids = materialize(ids)
+    if ids.isEmpty():
+        return docs
+    shared = docs.join(ids, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    rows = materialize(shared.dropDuplicates(["doc_id", "text"])
+                       .withColumn("_row", F.monotonically_increasing_id()))
+    owners = rows.where("doc_id is not null").groupBy("doc_id") \
+        .agg(F.min(F.struct(F.xxhash64("text"), "_row")).alias("first")) \
+        .select("first._row", F.lit(True).alias("_owner"))
+    own = F.when(F.col("_owner"), F.col("doc_id")).otherwise(F.col("_row") + FIRST_MADE_ID)
+    renamed = rows.join(owners, "_row", "left").withColumn("doc_id", own).select(*docs.columns)
+    return docs.where("doc_id is not null").join(ids, "doc_id", "left_anti").unionByName(renamed)
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document, by id, of every group of near copies."""
+    """Keep the first document, by id, of every group of near copies.
+
+    Repeated rows count as one document; documents without an id get one and come last.
+    """
+    docs = with_own_ids(docs)
     groups = jaccard.similar_components(docs)
     first = groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns)

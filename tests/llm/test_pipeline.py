@@ -53,3 +53,15 @@ def test_only_texts_in_learned_languages_stay(spark):
              (105, "12 %", None)]
     found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, frame(spark, learned + asked), "").collect()}
     assert found == {i: lang for i, _, lang in learned} | {100: "en", 101: "de", 102: "en"}
+
+
+def test_repeated_rows_and_rows_without_id_stay_once(spark):
+    first, second, third, fourth = (numbered(k) for k in (0, 1000, 2000, 3000))
+    docs = frame(spark, [(1, first, "en"), (1, first, "en"), (1, first, "en"), (2, second, "en"), (None, third, "en"),
+                         (None, third, "en"), (None, second, "en"), (3, first, "en"), (2, fourth, "en")])
+    kept = corpus_pipeline.materialize(corpus_pipeline.keep_one_of_similar(spark, docs, ""))
+    rows = kept.collect()
+    assert sorted(r.text for r in rows) == sorted([first, second, third, fourth])
+    assert len({r.doc_id for r in rows}) == 4 and {1, 2} <= {r.doc_id for r in rows}
+    left = corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()
+    assert sorted(r.text for r in left) == sorted(r.text for r in rows)
