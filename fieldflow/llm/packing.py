@@ -24,8 +24,6 @@ from fieldflow.session import materialize
 
 # Pieces packed together by one task.
 SHARD_PIECES = 50_000
-# Tokens packed together by one task when it carries their ids, too: 64 MB of them.
-SHARD_TOKENS = 16_000_000
 
 SPACE, LETTER, DIGIT, MARK, STICKY = range(5)
 
@@ -253,14 +251,19 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     Pieces are dealt at random over shards of about ``SHARD_PIECES`` that are packed apart, so
-    no task sees more; each shard leaves only its last few sequences part empty. Pieces with
-    ``ids`` are dealt over shards of at most about ``SHARD_TOKENS`` as well.
+    no task sees more; each shard leaves only its last few sequences part empty. Their ``ids``,
+    if they have any, are joined to the places found, so that no task holds those of a shard.
     """
-    pieces = materialize(pieces)
+    names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    if "ids" in names:
+        rows = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()))
+        placed = _pack_lengths(rows.drop("ids"), capacity).select("_row", "sequence_id", "offset")
+        return rows.select("_row", *[F.col(f"`{c}`") for c in names]).join(placed, "_row").drop("_row")
+    return _pack_lengths(materialize(pieces), capacity)
+
+
+def _pack_lengths(pieces: DataFrame, capacity: int) -> DataFrame:
     shards = pieces.count() // SHARD_PIECES + 1
-    if "ids" in pieces.columns:
-        tokens = pieces.agg(F.sum("length")).first()[0] or 0
-        shards = max(shards, tokens // SHARD_TOKENS + 1)
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
 
     def run(table: pa.Table) -> pa.Table:
@@ -270,7 +273,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             .append_column("offset", pa.array(offset))
 
     rows = pieces.select(*[F.col(f"`{c}`") for c in names]) \
-        .withColumn("_shard", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in names if c != "ids"]),
+        .withColumn("_shard", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in names if c != "_row"]),
                                      F.lit(shards)))
     return rows.groupBy("_shard").applyInArrow(
         run, rows.drop("_shard").schema.add("sequence_id", "long").add("offset", "long"))

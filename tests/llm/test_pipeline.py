@@ -32,12 +32,12 @@ def test_sequences_hold_the_token_ids(spark):
         assert sum((r.ids for r in own), []) == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
 
-def test_shards_of_pieces_with_ids_are_bounded_by_tokens(spark, monkeypatch):
-    monkeypatch.setattr(packing, "SHARD_TOKENS", 100)
-    pieces = spark.createDataFrame([(i, 10, [i] * 10) for i in range(100)], "doc_id bigint, length bigint, ids array<int>")
+def test_ids_go_with_their_pieces(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 20)
+    pieces = spark.createDataFrame([(None, 10, [i] * 10) for i in range(100)], "doc_id bigint, length bigint, ids array<int>")
     rows = packing.pack(pieces, 20).collect()
-    assert {r.doc_id: r.ids for r in rows} == {i: [i] * 10 for i in range(100)}
-    assert len({r.sequence_id >> 32 for r in rows}) > 5
+    assert sorted(r.ids for r in rows) == [[i] * 10 for i in range(100)]
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 100
 
 
 def test_documents_without_any_language_label_stay(spark):
