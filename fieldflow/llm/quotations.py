@@ -1,8 +1,9 @@
 """Mail-style conversations without their quotations.
 
 Replies repeat what they answer in lines that start with ``>``, one for each level. Quoted lines
-are matched with the messages they come from; this tells what each message answers, and the
-quotations can go. All of it is DataFrame expressions.
+and sentences are matched with the messages they come from, also if the lines were wrapped anew;
+this tells what each message answers, and the quotations can go. All of it is DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -21,39 +22,56 @@ def quote_level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", ""))
 
 
-def passage_hash(line: Column) -> Column:
-    """Hash of a line without quotation marks, letter case and extra blanks."""
-    plain = F.regexp_replace(F.regexp_replace(line, MARKS, ""), r"\s+", " ")
-    return F.xxhash64(F.lower(F.trim(plain)))
+def passages(rows: DataFrame) -> DataFrame:
+    """Lines and sentences of messages (``c``, ``t``, ``text``): ``(c, t, level, at, hash)``.
+
+    Sentences run on over the ends of neighbouring lines of one level. ``at`` lists the lines a
+    passage lies in; ``hash`` leaves out quotation marks, letter case and extra white space.
+    """
+    line = lambda x: F.struct(
+        quote_level(x).alias("level"),
+        F.trim(F.regexp_replace(F.regexp_replace(x, MARKS, ""), r"[\s\x03-\x05]+", " ")).alias("plain"))
+    rows = rows.select("c", "t", F.transform(F.split("text", r"\r?\n"), line).alias("lines"))
+    # Character 3 starts a sentence and 5 a line within one; the line's number and 4 follow.
+    rows = rows.withColumn("marked", F.expr(r"""array_join(transform(lines, (x, i) -> concat(
+        if(i > 0 and x.plain <> '' and get(lines, i - 1).plain <> '' and get(lines, i - 1).level = x.level
+           and not get(lines, i - 1).plain rlike '[.!?…]$', char(5), char(3)), i, char(4),
+        regexp_replace(x.plain, '(?<=[.!?…]) ', concat(char(3), i, char(4))))), '')"""))
+    return rows.withColumn("found", F.expr(r"""concat(
+        transform(lines, (x, i) -> struct(array(i) as at, x.plain as plain)),
+        transform(filter(split(marked, '\\x03'), s -> s <> ''), s -> struct(
+            cast(regexp_extract_all(s, '(\\d+)\\x04', 1) as array<int>) as at,
+            trim(regexp_replace(s, '\\x05?\\d+\\x04', ' ')) as plain)))""")) \
+        .select("c", "t", F.explode(F.expr(
+            "transform(filter(found, x -> x.plain <> ''), x -> struct("
+            "get(lines, x.at[0]).level as level, x.at as at, xxhash64(lower(x.plain)) as hash))")).alias("x")) \
+        .select("c", "t", "x.*")
 
 
 def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                     role: str = "role", text: str = "text") -> DataFrame:
     """One row per message, with the turn it answers and its text without quotations.
 
-    Returns the conversation, turn and role, ``reply_to``, ``n_quoted`` (quoted lines with any
-    text), ``n_linked`` (distinct ones found in an earlier message) and ``text``. A quoted line
-    comes from the latest earlier message of its conversation that has it as a line of its own.
-    A message answers the source of most of its least deeply quoted lines, the latest on a tie;
-    sorting by turn so puts every reply behind what it answers. Null texts stay null; rows without conversation or turn are
-    kept but linked with nothing. Rows that share a conversation and turn are taken as one
-    message.
+    Returns the conversation, turn and role, ``reply_to``, ``n_quoted``
+    (quoted lines with any text), ``n_linked`` (those of them with a passage found in an earlier
+    message) and ``text``. A quoted line or sentence comes from the latest earlier message of its
+    conversation that has it as its own. A message answers the source of most of its least
+    deeply quoted passages, the latest on a tie. Null texts stay null; rows without conversation or turn are kept but linked with
+    nothing. Rows that share a conversation and turn are taken as one message.
     """
     rows = messages.select(F.col(conversation).alias("c"), F.col(turn).cast("bigint").alias("t"),
                            F.col(role).alias("r"), F.col(text).alias("text"))
-    cut = rows.select("c", "t", F.explode(F.split("text", r"\r?\n")).alias("line")) \
-        .where(F.col("c").isNotNull() & F.col("t").isNotNull()
-               & (F.regexp_replace("line", MARKS, "").rlike(r"\S")))
-    lines = cut.select("c", "t", quote_level(F.col("line")).alias("level"),
-                       passage_hash(F.col("line")).alias("hash")) \
-        .groupBy("c", "t", "hash").agg(F.min("level").alias("own"),
-                                       F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level")) \
+    known = rows.where("c is not null and t is not null")
+    found = passages(known).groupBy("c", "t", "hash").agg(
+        F.min("level").alias("own"), F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level"),
+        F.flatten(F.collect_list(F.when(F.col("level") > 0, F.col("at")))).alias("at")) \
         .withColumn("source", F.when(F.col("own") == 0, F.col("t")))
-    linked = max_before(materialize(lines), ["c", "hash"], "t", "source", F.expr("t div 1000"), "found") \
+    linked = max_before(materialize(found), ["c", "hash"], "t", "source", F.expr("t div 1000"), "found") \
         .where("level is not null and found is not null")
-    answers = linked.groupBy("c", "t", "level", "found").agg(F.count("*").alias("times")) \
+    answers = linked.groupBy("c", "t", "level", "found") \
+        .agg(F.count("*").alias("times"), F.flatten(F.collect_list("at")).alias("at")) \
         .groupBy("c", "t").agg(F.max(F.struct((-F.col("level")).alias("near"), "times", "found")).alias("top"),
-                               F.sum("times").alias("n_linked")) \
+                               F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n_linked")) \
         .select("c", "t", F.col("top.found").alias("reply_to"), "n_linked")
     parts = F.split("text", r"\r?\n")
     quoted = F.filter(parts, lambda x: x.rlike(MARKS) & F.regexp_replace(x, MARKS, "").rlike(r"\S"))
