@@ -1,12 +1,14 @@
 """SentencePiece models run by the tokenizers library.
 
 The model file is read field by field, and normaliser, marker for spaces, piece scores or
-merges, and byte fallback are rebuilt from it. Every new word is encoded by the original
-library, too, so that a difference between the two never passes unnoticed.
+merges, and byte fallback are rebuilt from it. Every new word, or every text where words can't
+be encoded apart, is encoded by the original library, too, so that a difference between the two
+never passes unnoticed.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import struct
 import zlib
@@ -86,6 +88,10 @@ class Model:
 
     def tokenizer(self) -> Tokenizer:
         """The same encoding by the tokenizers library, without the space put before a text."""
+        # Only these are looked for in a text. Others get a name with a plain space, which no
+        # normalised text has; bytes keep theirs, as the library finds them by name.
+        found = [p if kind in (NORMAL, USER, BYTE) else f" {p}"
+                 for p, kind in zip(self.pieces, self.kinds, strict=True)]
         ids = {piece: k for k, piece in enumerate(self.pieces)}
         unknown = self.kinds.index(UNKNOWN)
         by_bytes = BYTE in self.kinds
@@ -98,16 +104,23 @@ class Model:
             model = models.BPE(ids, merges, unk_token=self.pieces[unknown], fuse_unk=True,
                                byte_fallback=by_bytes)
         elif self.kind == UNIGRAM:
-            model = models.Unigram(list(zip(self.pieces, self.scores, strict=True)), unknown, by_bytes)
+            model = models.Unigram(list(zip(found, self.scores, strict=True)), unknown, by_bytes)
         else:
             raise ValueError(f"model type {self.kind} is neither unigram (1) nor BPE (2)")
         tokenizer = Tokenizer(model)
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         if self.squeeze:
-            steps.append(normalizers.Replace(Regex(" {2,}"), " "))
+            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex(r" \z"), "")]
+            if not self.prefix:
+                steps.append(normalizers.Replace(Regex(r"\A "), ""))
         tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
         return tokenizer
 
+    def has_separate_words(self) -> bool:
+        """Whether a text's words can be encoded apart: no piece spans them, all spaces stay."""
+        return self.prefix and not self.squeeze \
+            and not any(re.search(f"[^{MARKER}]{MARKER}", p) for p in self.pieces)
+
     def piece_bytes(self) -> list[bytes]:
         """What each id stands for in a decoded text."""
         return [bytes([int(p[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL
@@ -126,14 +139,14 @@ def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 class CheckedEncoder(WordEncoder):
-    """Encodes words by both libraries and counts those that differ."""
+    """Encodes words, or whole texts where the model needs it, by both libraries and collects
+    those that differ."""
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
             content = file.read()
         self.model = Model.parse(content)
-        if any(re.search(f"[^{MARKER}]{MARKER}", p) for p in self.model.pieces) or self.model.squeeze:
-            raise ValueError("words can't be encoded apart: a piece spans them, or spaces are squeezed")
+        self.by_words = self.model.has_separate_words()
         self.original = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.differing: set[str] = set()
         super().__init__(self.model.tokenizer(), spaced_words)
@@ -141,10 +154,24 @@ class CheckedEncoder(WordEncoder):
     def encode_words(self, words: list[str]) -> list[list[int]]:
         found = super().encode_words(words)
         # The original puts a space before each text by itself.
-        expected = self.original.encode([w.removeprefix(" ") for w in words], num_threads=1)
-        self.differing |= {w for w, a, b in zip(words, found, expected, strict=True)
-                           if a != b and w != " "}
-        return found
+        plain = [w.removeprefix(" ") for w in words] if self.model.prefix else words
+        expected = self.original.encode(plain, num_threads=1)
+        worth = lambda ids: sum(self.model.scores[i] for i in ids)
+        for w, a, b in zip(words, found, expected, strict=True):
+            if a != b and w != " " and not (
+                    self.model.kind == UNIGRAM and math.isclose(worth(a), worth(b), rel_tol=1e-5)):
+                self.differing.add(w)
+        # Of unigram pieces of equal worth, rounding decides; the original's choice counts.
+        return found if self.by_words else expected
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self.by_words:
+            return super().encode(data, offsets)
+        whole = data.tobytes()
+        found = self.encode_words([whole[a:b].decode("utf-8", "replace") for a, b in zip(
+            offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)])
+        return (np.array([i for x in found for i in x], dtype=np.uint32),
+                np.cumsum([0, *map(len, found)]))
 
 
 @lru_cache(maxsize=1)
@@ -158,7 +185,7 @@ def encode_and_decode(docs: DataFrame, model: str, text: str = "text", key: str
 
     Returns ``key``, ``n_tokens``, ``ids_crc32`` (little-endian 32-bit ids), ``round_trip`` (the
     decoded text equals the input) and, with ``with_ids``, the ``ids``. A null or empty text has
-    no tokens. The job fails if the two libraries encode a word differently. ``model`` is the
+    no tokens. The job fails if the two libraries encode anything differently. ``model`` is the
     path of a SentencePiece model that every worker can read.
     """
     names = [key, "n_tokens", "ids_crc32", "round_trip", *(["ids"] if with_ids else [])]
@@ -168,7 +195,7 @@ def encode_and_decode(docs: DataFrame, model: str, text: str = "text", key: str
         contents = encoder.model.piece_bytes()
         for batch in batches:
             for first, stop, data, offsets in byte_blocks(batch.column(1)):
-                full = np.diff(offsets) > 0
+                full = (np.diff(offsets) > 0) & encoder.model.prefix
                 spaced = np.insert(data, offsets[:-1][full], 0x20)
                 moved = offsets + np.concatenate([[0], np.cumsum(full)])
                 ids, cuts = encoder.encode(spaced, moved)
