@@ -89,4 +89,5 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str, model: str | None =
     ``model`` defaults to ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR`` names.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepieces.encode_and_decode(read_table(spark, data_dir, "documents"), model)
+    return sentencepieces.encode_and_decode(read_table(spark, data_dir, "documents"), model,
+                                            with_ids=True)
