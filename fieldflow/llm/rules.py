@@ -43,16 +43,14 @@ def word_counts(docs: DataFrame, text: str = "text", key: str = "doc_id", lang:
         F.array_join("words", "").alias("letters"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     known = [F.xxhash64(F.lit(w)) for w in COMMON_WORDS]
-    # Windows of three words by hash, with their place in the low bits, so that one sort
-    # brings equal windows together. ``span`` is the least power of two above the places.
-    rows = rows.withColumn("hits", F.filter("hashes", lambda h: h.isin(known))) \
-        .withColumn("span", F.expr("shiftleft(1L, length(bin(n)))"))
+    # Windows of three words by hash and place, so that one sort brings equal windows together.
+    rows = rows.withColumn("hits", F.filter("hashes", lambda h: h.isin(known)))
     rows = rows.withColumn("sorted", F.expr(
-        "sort_array(transform(slice(hashes, 1, greatest(n - 2, 0)), (h, i) ->"
-        " (xxhash64(h, get(hashes, i + 1), get(hashes, i + 2)) & -span) | i))")).drop("hashes")
+        "sort_array(transform(slice(hashes, 1, greatest(n - 2, 0)), (h, i) -> named_struct("
+        "'hash', xxhash64(h, get(hashes, i + 1), get(hashes, i + 2)), 'at', i)))")).drop("hashes")
     rows = rows.withColumn("twice", F.expr(
-        "sort_array(transform(filter(sorted, (t, i) -> (t ^ get(sorted, i + 1)) between 0 and span - 1"
-        " or (t ^ get(sorted, i - 1)) between 0 and span - 1), t -> t & (span - 1)))")) \
+        "sort_array(transform(filter(sorted, (t, i) -> t.hash = get(sorted, i + 1).hash"
+        " or t.hash = get(sorted, i - 1).hash), t -> t.at))")) \
         .drop("sorted")
     covered = F.expr("aggregate(zip_with(twice, slice(twice, 2, greatest(size(twice), 1)),"
                      " (a, b) -> least(3L, coalesce(b - a, 3L))), 0L, (sum, x) -> sum + x)")

@@ -115,6 +115,38 @@ def test_rules_count_whole_texts(spark, docs):
     assert rules.judge(empty(spark)).count() == 0
 
 
+def third_word(seed, wanted):
+    """Eight bytes that give a window of three words the hash ``wanted``.
+
+    ``seed`` is the hash of the first two words. xxHash64 can be undone for eight bytes.
+    """
+    size = 1 << 64
+    p1, p2, p3, p4, p5 = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
+                          0x27D4EB2F165667C5)
+    turned = lambda x, by: (x >> by | x << (64 - by)) % size
+
+    def undone(x, seed):
+        x = (x ^ x >> 32) * pow(p3, -1, size) % size
+        x = (x ^ x >> 29 ^ x >> 58) * pow(p2, -1, size) % size
+        x = ((x ^ x >> 33) - p4) * pow(p1, -1, size) % size
+        x = (turned(x, 27) ^ (seed + p5 + 8) % size) * pow(p1, -1, size) % size
+        return turned(x, 31) * pow(p2, -1, size) % size
+
+    return undone(undone(wanted % size, seed), 42).to_bytes(8, "little")
+
+
+def test_windows_with_almost_equal_hashes_are_no_repeats(spark):
+    target, seed = spark.sql("select xxhash64(xxhash64('a'), xxhash64('b'), xxhash64('c')),"
+                             " xxhash64(xxhash64('d'), xxhash64('e'))").first()
+    # Of the hashes that differ from the first window's in low bits only, one belongs to a plain word.
+    words = ((low, third_word(seed, target ^ low)) for low in range(1, 1 << 16))
+    low, last = next((low, w.decode()) for low, w in words if all(0x21 <= b < 0x7F for b in w))
+    text = " ".join(["a b c", *map(str, range(70_000)), "d e", last])
+    frame = spark.createDataFrame([(0, text, None, last)], "doc_id bigint, text string, lang string, last string")
+    assert frame.selectExpr("xxhash64(xxhash64('d'), xxhash64('e'), xxhash64(last))").first()[0] == target ^ low
+    assert rules.word_counts(frame).first().n_repeat_words == 0
+
+
 def test_language_of_held_out_texts(spark):
     samples = {"en": "the quick fox and the dog walk with that old man through the town ",
                "de": "der schnelle Fuchs und die Katze gehen nicht mit dem alten Mann durch die Stadt "}
