@@ -58,13 +58,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray
 
     A word is a longest run of bytes that are no separator, within one document.
     """
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~space[data]
+    return run_spans(~space[data], offsets)
+
+
+def run_spans(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document of every longest run of marked bytes within one document."""
+    inside = np.zeros(len(mask) + 2, dtype=np.int8)
+    inside[1:-1] = mask
     change = np.diff(inside)
     starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
-    # A word that runs over the border of two documents is two words.
+    # A run over the border of two documents is two runs.
     borders = offsets[1:-1]
-    borders = np.unique(borders[(borders > 0) & (borders < len(data))])
+    borders = np.unique(borders[(borders > 0) & (borders < len(mask))])
     borders = borders[(inside[borders] == 1) & (inside[borders + 1] == 1)]
     if len(borders):
         starts = np.sort(np.concatenate([starts, borders]))
@@ -73,6 +78,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray
     return starts, ends, docs
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z turned into a to z; all others stay."""
+    return np.where((data >= ord("A")) & (data <= ord("Z")), data | 0x20, data)
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The little-endian 8-byte number that starts at each byte; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
@@ -82,10 +92,11 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte span, the same wherever the span lies.
 
-    Eight bytes are mixed in at a time; unequal spans meet only by chance (1 in 2**64).
+    The length is mixed in first, then eight bytes at a time; unequal spans meet only by
+    chance (1 in 2**64).
     """
     numbers = eight_bytes(data)
-    hashes = (ends - starts).astype(np.uint64)
+    hashes = mix((ends - starts).astype(np.uint64))
     left = np.arange(len(starts))
     at = starts.copy()
     while len(left):
