@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldflow.llm import (jaccard, language_id, nearest, packing, quality, repeats, rules,
-                           sentencepieces)
+from fieldflow.llm import (jaccard, language_id, licenses, middles, nearest, packing, quality,
+                           repeats, rules, sentencepieces)
 from fieldflow.sources.tables import read_table
 
 
@@ -91,3 +91,17 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str, model: str | None =
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sentencepieces.encode_and_decode(read_table(spark, data_dir, "documents"), model,
                                             with_ids=True)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence statements of every document and the licences they name."""
+    return licenses.scan(read_table(spark, data_dir, "documents"))
+
+
+def middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, as digests of that text and of the text
+    restored from it."""
+    moved = middles.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return middles.restore_texts(moved).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
