@@ -26,7 +26,7 @@ from fieldflow.session import materialize
 # Letters fall into classes by code point; more classes make more and smaller blocks.
 CLASSES = 8
 # Rows of blocks that one task works on together.
-SHARD_ROWS = 200_000
+SHARD_ROWS = 50_000
 # Cells of a distance matrix, or letters of compared pairs, held at a time.
 CELLS = 1 << 22
 
