@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldflow.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
@@ -197,3 +197,23 @@ def merge_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
     For a key with several change rows, the one with the greatest (path, line_no) wins.
     """
     return upsert_by_key(customers, changes, "custkey", ["path", "line_no"], CUSTOMER_FIELDS)
+
+
+def retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Share of each cohort of customers that orders again, month by month.
+
+    A cohort is the customers of ``customers`` whose first dated order falls in one month.
+    Returns ``cohort`` (its first day), ``month_offset`` (0 for the month itself), ``customers``
+    who order in that month, ``cohort_size`` and ``share``. Months without orders have no row.
+    """
+    # One row per customer and month is left before the join, whoever places most orders.
+    active = (orders.where(F.col("orderdate").isNotNull())
+              .select("custkey", F.trunc("orderdate", "month").alias("month")).distinct()
+              .join(customers.select("custkey").distinct(), "custkey", "left_semi"))
+    cohorts = active.withColumn("cohort", F.min("month").over(Window.partitionBy("custkey")))
+    counts = cohorts.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))) \
+        .over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("month_offset"),
+        "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("share"))

@@ -42,8 +42,9 @@ def ball_samples(tracking: DataFrame, sensors: DataFrame, match_periods: DataFra
 
 
 def zone_exits(samples: DataFrame, areas: list[Area], match: str = "match_id",
-               seq: str = "seq") -> DataFrame:
-    """Every clearing of a zone flag: match, zone, sensor_id, ts_ps, seq and ``goal``.
+               seq: str = "seq", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every clearing of a zone flag: match, zone, sensor_id, ts_ps, seq and ``goal``, with
+    the columns ``keep`` of the sample that cleared it.
 
     ``areas`` are the two penalty areas in rule order (A, then B). ``goal`` tells
     whether the sample that cleared the flag lies in that area's goal.
@@ -54,7 +55,7 @@ def zone_exits(samples: DataFrame, areas: list[Area], match: str = "match_id",
     keys = [match, "sensor_id"]
     order = ["ts_ps", seq]
     bucket = int_div(F.col("ts_ps"), ORDER_BUCKET_PS)
-    base = samples.select(match, "sensor_id", "ts_ps", seq,
+    base = samples.select(match, "sensor_id", "ts_ps", seq, *keep,
                           in_area(first).alias("_in1"), in_goal(first).alias("_goal1"),
                           in_area(second).alias("_in2"), in_goal(second).alias("_goal2"))
 
@@ -65,14 +66,14 @@ def zone_exits(samples: DataFrame, areas: list[Area], match: str = "match_id",
     one = materialize(one.withColumn("_changed1", F.col("_in1") != was_in1).drop("_p1"))
     exits1 = one.where(F.col("_changed1") & ~F.col("_in1")).select(
         match, F.lit(first.name).alias("zone"), "sensor_id", "ts_ps", seq,
-        F.col("_goal1").alias("goal"))
+        F.col("_goal1").alias("goal"), *keep)
 
     rest = one.where(~F.col("_changed1"))
     two = previous_row(rest, keys, order, ["_in2"], bucket, "_p2")
     was_in2 = F.coalesce(F.col("_p2._in2"), F.lit(False))
     exits2 = two.where((F.col("_in2") != was_in2) & ~F.col("_in2")).select(
         match, F.lit(second.name).alias("zone"), "sensor_id", "ts_ps", seq,
-        F.col("_goal2").alias("goal"))
+        F.col("_goal2").alias("goal"), *keep)
     return exits1.unionByName(exits2)
 
 

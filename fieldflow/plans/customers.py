@@ -288,12 +288,28 @@ def ledger_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ledger_quarantine(_ledger(spark, data_dir))
 
 
-def mixed_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def mixed_record_scan(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """All ledger lines as one stream of records, told apart by field count.
 
-    Fails when run if any line has a field count other than 8 or 9.
+    With ``strict`` a line that can't be read fails the job when it runs.
     """
-    return ledger.scan_mixed_records(_ledger(spark, data_dir))
+    return ledger.scan_mixed_records(_ledger(spark, data_dir), strict)
+
+
+def write_mixed_record_scan(spark: SparkSession, data_dir: str, out_dir: str,
+                            strict: bool = False) -> None:
+    """Write the records and the quarantine of unreadable lines as tables.
+
+    With ``strict`` the job fails before it has written any record, if there is such a line.
+    """
+    lines = _ledger(spark, data_dir)
+    write_table(ledger.scan_mixed_records(lines, strict), f"{out_dir}/records")
+    write_table(ledger.mixed_quarantine(lines), f"{out_dir}/quarantine")
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order in each later one."""
+    return rel.retention(_buyers(spark, data_dir), _purchases(spark, data_dir))
 
 
 def avg_order_price_from_text(spark: SparkSession, data_dir: str,
@@ -413,3 +429,29 @@ WHERE custkey NOT IN (SELECT custkey FROM w)
 UNION ALL
 SELECT custkey, name, address, nationkey, phone, acctbal, mktsegment, comment FROM w
 """
+
+MIXED_RECORD_SCAN_SQL = """
+WITH l AS (SELECT string_split(regexp_replace(line, '\\r$', ''), '|') AS f FROM ledger_lines
+           WHERE trim(line, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''),
+t AS (SELECT f, list_transform(f, lambda x: trim(x, chr(32) || chr(9) || chr(13))) AS t FROM l)
+SELECT 'customer' AS record, try_cast(t[1] AS BIGINT) AS custkey, f[2] AS name, f[3] AS address,
+       NULL::DOUBLE AS price, NULL::DATE AS orderdate
+FROM t WHERE len(f) = 8 AND try_cast(t[1] AS BIGINT) IS NOT NULL AND try_cast(t[4] AS INT) IS NOT NULL
+  AND try_cast(t[6] AS DOUBLE) IS NOT NULL
+UNION ALL
+SELECT 'order', try_cast(t[2] AS BIGINT), NULL, NULL, try_cast(t[4] AS DOUBLE), try_cast(t[5] AS DATE)
+FROM t WHERE len(f) = 9 AND try_cast(t[1] AS BIGINT) IS NOT NULL AND try_cast(t[2] AS BIGINT) IS NOT NULL
+  AND try_cast(t[4] AS DOUBLE) IS NOT NULL AND try_cast(t[5] AS DATE) IS NOT NULL
+  AND try_cast(t[8] AS INT) IS NOT NULL
+"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (SELECT DISTINCT custkey, date_trunc('month', orderdate)::DATE AS month FROM purchases
+           WHERE orderdate IS NOT NULL AND custkey IN (SELECT custkey FROM buyers)),
+c AS (SELECT *, min(month) OVER (PARTITION BY custkey) AS cohort FROM o),
+n AS (SELECT cohort, month, count(*) AS customers FROM c GROUP BY cohort, month)
+SELECT cohort, date_diff('month', cohort, month)::INT AS month_offset, customers,
+       max(customers) FILTER (WHERE month = cohort) OVER (PARTITION BY cohort) AS cohort_size,
+       customers / max(customers) FILTER (WHERE month = cohort) OVER (PARTITION BY cohort) AS share
+FROM n
+"""

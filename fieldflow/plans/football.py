@@ -186,7 +186,7 @@ FROM v GROUP BY ALL
 # --- penalty areas -----------------------------------------------------------------
 
 # Ball samples in play with a position, with membership of each area and goal.
-_BALL_SAMPLES_TEMPLATE = """
+BALL_SAMPLES_TEMPLATE = """
 WITH {prelude}b AS (
   SELECT t.match_id, t.sensor_id, t.ts_ps, t.seq, t.x, t.y FROM {source} t
   WHERE t.x IS NOT NULL AND t.y IS NOT NULL
@@ -204,10 +204,10 @@ z AS (
           (SELECT * FROM pitch_areas WHERE area = 'B') c)
 """
 
-_BALL_SAMPLES_SQL = _BALL_SAMPLES_TEMPLATE.format(prelude="", source="tracking")
+_BALL_SAMPLES_SQL = BALL_SAMPLES_TEMPLATE.format(prelude="", source="tracking")
 
 # Every clearing of a zone flag, by the two-pass rule of fieldflow.operators.zones.
-_BALL_EXITS_TEMPLATE = """,
+BALL_EXITS_TEMPLATE = """,
 p1 AS (
   SELECT *, coalesce(lag(in_a) OVER (PARTITION BY match_id, sensor_id ORDER BY ts_ps, seq),
                      false) AS was_a FROM z),
@@ -220,7 +220,7 @@ e AS (
   UNION ALL
   SELECT match_id, 'B', sensor_id, ts_ps, seq, goal_b FROM p2 WHERE was_b AND NOT in_b)
 """
-_BALL_ZONES_SQL = _BALL_SAMPLES_SQL + _BALL_EXITS_TEMPLATE
+_BALL_ZONES_SQL = _BALL_SAMPLES_SQL + BALL_EXITS_TEMPLATE
 
 
 def averted_goals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,8 +459,8 @@ FROM r LEFT JOIN earliest e ON e.match_id = r.match_id AND e.mean_step = r.best
 LEFT JOIN m b ON b.match_id = e.match_id AND b.window_start_ms = e.ws
 """
 
-AVERTED_GOALS_FROM_TEXT_SQL = _BALL_SAMPLES_TEMPLATE.format(
-    prelude=_TEXT_SAMPLES_CTE, source="txt") + _BALL_EXITS_TEMPLATE + """
+AVERTED_GOALS_FROM_TEXT_SQL = BALL_SAMPLES_TEMPLATE.format(
+    prelude=_TEXT_SAMPLES_CTE, source="txt") + BALL_EXITS_TEMPLATE + """
 SELECT match_id AS path, zone,
        row_number() OVER (PARTITION BY match_id, zone ORDER BY ts_ps, sensor_id, seq)::BIGINT
          AS running_count, sensor_id, ts_ps

@@ -109,30 +109,31 @@ def ledger_quarantine(lines: DataFrame, kinds: tuple[str, ...] = ("customer", "o
             .select("path", "line_no", "line", "reason"))
 
 
-def scan_mixed_records(lines: DataFrame) -> DataFrame:
+def _mixed_reason(fields: Column) -> Column:
+    """Why a line is neither a customer nor an order by its field count; NULL for a good line."""
+    n = F.size(fields)
+    return (F.when(n == len(CUSTOMER_FIELDS), _customer_reason(fields))
+            .when(n == len(ORDER_FIELDS), _order_reason(fields))
+            .otherwise(F.lit("field_count")))
+
+
+def scan_mixed_records(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Customer and order lines of any files, told apart by field count alone.
 
-    8 fields make a customer, 9 an order. Any other field count, or a field that does
-    not parse, fails the whole job when it runs; a run that succeeds returns one row
-    per non-blank line: record, custkey, name and address (customers), price and
-    orderdate (orders).
+    8 fields make a customer, 9 an order. Returns a row per line whose fields all parse:
+    record, custkey, name and address (customers), price and orderdate (orders). Other
+    non-blank lines give no row (:func:`mixed_quarantine` lists them); with ``strict`` the
+    first of them fails the job when it runs.
     """
-    rows = _cleaned(lines)
     fields = F.col("_fields")
-    n = F.size(fields)
-    problem = (F.when((n != len(CUSTOMER_FIELDS)) & (n != len(ORDER_FIELDS)),
-                      F.concat(F.lit("unexpected field count "), n.cast("string")))
-               .when((n == len(CUSTOMER_FIELDS)) & ~_numbers_ok(fields, _CUSTOMER_PARSERS),
-                     F.lit("customer field does not parse"))
-               .when((n == len(ORDER_FIELDS)) & (~_numbers_ok(fields, _ORDER_PARSERS)
-                                                 | parse_date(field(fields, 4)).isNull()),
-                     F.lit("order field does not parse")))
-    message = F.concat(problem, F.lit(" at "), F.col("path"), F.lit(":"),
-                       F.col("line_no").cast("string"))
-    is_customer = n == len(CUSTOMER_FIELDS)
-    checked = rows.withColumn("_ok", F.when(problem.isNull(), F.lit(True))
-                              .otherwise(F.raise_error(message).cast("boolean")))
-    return checked.where(F.col("_ok")).select(
+    is_customer = F.size(fields) == len(CUSTOMER_FIELDS)
+    reason = _mixed_reason(fields)
+    good = reason.isNull()
+    if strict:
+        message = F.concat(reason, F.lit(" at "), F.col("path"), F.lit(":"),
+                           F.col("line_no").cast("string"))
+        good = F.when(good, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return _cleaned(lines).where(good).select(
         F.when(is_customer, F.lit("customer")).otherwise(F.lit("order")).alias("record"),
         F.when(is_customer, parse_long(field(fields, 0)))
         .otherwise(parse_long(field(fields, 1))).alias("custkey"),
@@ -141,3 +142,9 @@ def scan_mixed_records(lines: DataFrame) -> DataFrame:
         F.when(~is_customer, parse_double(field(fields, 3))).alias("price"),
         F.when(~is_customer, parse_date(field(fields, 4))).alias("orderdate"),
     )
+
+
+def mixed_quarantine(lines: DataFrame) -> DataFrame:
+    """Lines that :func:`scan_mixed_records` leaves out, with the raw text and the reason."""
+    return _cleaned(lines).withColumn("reason", _mixed_reason(F.col("_fields"))) \
+        .where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")

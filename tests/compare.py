@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ["buyers", "purchases", "ledger_lines", "links", "link_lines", "tracking",
-          "sensor_lines", "sensors", "pitch_areas", "match_periods"]
+          "sensor_lines", "league_tracking", "league_lines", "sensors", "pitch_areas",
+          "match_periods"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

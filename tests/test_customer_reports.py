@@ -20,6 +20,7 @@ CASES = [
     (C.duplicate_customer_keys, C.DUPLICATE_CUSTOMER_KEYS_SQL),
     (C.duplicate_order_keys, C.DUPLICATE_ORDER_KEYS_SQL),
     (C.customer_order_summary, C.CUSTOMER_ORDER_SUMMARY_SQL),
+    (C.customer_retention, C.CUSTOMER_RETENTION_SQL),
     (C.keys_seen_once, C.KEYS_SEEN_ONCE_SQL),
     (C.customers_without_recent_orders, C.CUSTOMERS_WITHOUT_RECENT_ORDERS_SQL),
 ]

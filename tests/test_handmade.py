@@ -150,10 +150,17 @@ def test_mixed_scan(spark):
     rows = sorted((r["record"], r["custkey"], r["price"]) for r in
                   ledger.scan_mixed_records(good).collect())
     assert rows == [("customer", 1, None), ("order", 1, 100.25)]
+    # Corrupted on purpose: a field missing, and a trailing pipe that makes an order of a customer.
     bad = good.unionByName(spark.createDataFrame(
-        [("c", 1, "1|Ann|addr|3|p|10.00|SEG")], "path STRING, line_no BIGINT, line STRING"))
+        [("c", 1, "1|Ann|addr|3|p|10.00|SEG"), ("c", 2, "1|Ann|addr|3|p|10.00|SEG|note|\r")],
+        "path STRING, line_no BIGINT, line STRING"))
+    assert ledger.scan_mixed_records(bad).count() == 2
+    assert sorted(map(tuple, ledger.mixed_quarantine(bad).collect())) == [
+        ("c", 1, "1|Ann|addr|3|p|10.00|SEG", "field_count"),
+        ("c", 2, "1|Ann|addr|3|p|10.00|SEG|note|\r", "bad_number")]
+    assert ledger.scan_mixed_records(good, strict=True).count() == 2
     with pytest.raises(PySparkException):
-        ledger.scan_mixed_records(bad).collect()
+        ledger.scan_mixed_records(bad, strict=True).collect()
 
 
 def test_sensor_scan(spark):

@@ -12,6 +12,7 @@ CASES = [
     (C.customer_file_scan, C.CUSTOMER_FILE_SCAN_SQL),
     (C.order_file_scan, C.ORDER_FILE_SCAN_SQL),
     (C.ledger_bad_lines, C.LEDGER_BAD_LINES_SQL),
+    (C.mixed_record_scan, C.MIXED_RECORD_SCAN_SQL),
     (C.avg_order_price_from_text, C.AVG_ORDER_PRICE_FROM_TEXT_SQL),
     (C.customers_without_orders_from_text, C.CUSTOMERS_WITHOUT_ORDERS_FROM_TEXT_SQL),
     (C.customer_table_merge, C.CUSTOMER_TABLE_MERGE_SQL),
