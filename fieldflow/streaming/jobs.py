@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldflow.schemas import RAW_LINE
 from fieldflow.sources.sensors import sample_quarantine, scan_samples
-from fieldflow.streaming import movement, zones
+from fieldflow.streaming import movement, possession, zones
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -76,6 +76,14 @@ def start_averted_goals(samples: DataFrame, sensors: DataFrame, pitch_areas: Dat
                  output_dir, checkpoint_dir, "csv", every)
 
 
+def start_team_possession(samples: DataFrame, sensors: DataFrame, match_periods: DataFrame,
+                          output_dir: str, checkpoint_dir: str, delay: str = "0 seconds",
+                          every: str | None = None) -> StreamingQuery:
+    """Each team's share of possession in sliding windows, appended to a table."""
+    return start(possession.team_possession_stream(samples, sensors, match_periods, delay=delay),
+                 output_dir, checkpoint_dir, "parquet", every)
+
+
 def start_zone_exit_counter(exits: DataFrame, output_dir: str, checkpoint_dir: str,
                             every: str | None = None) -> StreamingQuery:
     """Running exit counts per match and zone, one row per arriving exit event."""

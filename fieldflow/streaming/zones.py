@@ -1,12 +1,10 @@
 """Streaming penalty-area exits and their running counts.
 
-Ball samples are put in order by a 1-minute tumbling window (a reorder buffer that
-closes when the watermark passes); each closed minute goes to a stateful processor
-per match. The processor keeps, per ball, the two zone flags and, per zone, the
-count of exits so far, so flags persist across minutes, breaks and restarts. Within
-a batch it applies the flag rules of :mod:`fieldflow.operators.zones` (two ordered
-passes, vectorised with numpy) and numbers the exits in (time, ball, arrival) order.
-Minutes close in time order, so the numbering equals the batch job's.
+The ball samples of a match are worked on minute by minute, as the match's own clock closes
+them (:mod:`fieldflow.streaming.clock`). The processor keeps, per ball, the two zone flags and,
+per zone, the count of exits so far, so flags persist across minutes, breaks and restarts. It
+applies the flag rules of :mod:`fieldflow.operators.zones` (two ordered passes, vectorised with
+numpy) and numbers the exits in (time, ball, arrival) order, as the batch job does.
 """
 
 from __future__ import annotations
@@ -19,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from fieldflow.functions.geometry import Area, in_area, in_goal, load_areas
-from fieldflow.operators.small import collect_small
+from fieldflow.functions.geometry import in_area, in_goal, load_areas
 from fieldflow.operators.tracking import with_period
 from fieldflow.operators.zones import BALL_KIND
-from fieldflow.streaming.common import is_end_of_input, with_event_time
+from fieldflow.streaming.clock import MinuteProcessor, by_match
+from fieldflow.streaming.common import is_end_of_input
 
 EXIT_OUTPUT = ("match_id BIGINT, zone STRING, running_count BIGINT, sensor_id BIGINT, "
                "ts_ps BIGINT")
@@ -51,68 +49,38 @@ def zone_flag_exits(in1: np.ndarray, in2: np.ndarray, flag1: bool, flag2: bool):
     return exit1, exit2, flag1, flag2
 
 
-class AvertedGoalCounter(StatefulProcessor):
-    """Per match: zone flags per ball and exit counts per zone; emits non-goal exits."""
+class AvertedGoalCounter(MinuteProcessor):
+    """Per match: zone flags per ball and exit counts per zone; emits non-goal exits.
 
-    def __init__(self, zone_names: tuple[str, str]):
-        self.zone_names = zone_names
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.flags = handle.getMapState("flags", "sensor_id BIGINT", "f1 BOOLEAN, f2 BOOLEAN")
-        self.counts = handle.getMapState("counts", "zone STRING", "n BIGINT")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["sensor_id", "ts_ps", "seq"], kind="mergesort")
-        found = []
-        for sensor, samples in batch.groupby("sensor_id", sort=True):
-            sid = int(sensor)
-            f1, f2 = (False, False)
-            if self.flags.containsKey((sid,)):
-                f1, f2 = self.flags.getValue((sid,))
-            exit1, exit2, f1, f2 = zone_flag_exits(
-                samples["in1"].to_numpy(bool), samples["in2"].to_numpy(bool), bool(f1), bool(f2))
-            self.flags.updateValue((sid,), (f1, f2))
-            for mask, goal, zone in ((exit1, "goal1", self.zone_names[0]),
-                                     (exit2, "goal2", self.zone_names[1])):
-                chosen = samples[mask & ~samples[goal].to_numpy(bool)]
-                if len(chosen):
-                    found.append(chosen.assign(zone=zone)[["zone", "sensor_id", "ts_ps", "seq"]])
-        if not found:
-            return
-        exits = pd.concat(found, ignore_index=True).sort_values(
-            ["ts_ps", "sensor_id", "seq"], kind="mergesort")
-        out = []
-        for zone, group in exits.groupby("zone", sort=True):
-            start = self.counts.getValue((zone,))[0] if self.counts.containsKey((zone,)) else 0
-            numbered = group.assign(running_count=np.arange(start + 1, start + 1 + len(group)))
-            self.counts.updateValue((zone,), (int(start + len(group)),))
-            out.append(numbered)
-        result = pd.concat(out, ignore_index=True).assign(match_id=int(key[0]))
-        yield result[["match_id", "zone", "running_count", "sensor_id", "ts_ps"]].astype(
-            {"running_count": "int64", "sensor_id": "int64", "ts_ps": "int64"})
+    Samples carry ``place``: 1 in the first area, 2 in its goal, 4 and 8 for the second.
+    """
 
-    def close(self) -> None:
-        pass
+    columns = ["sensor_id", "ts_ps", "seq", "place"]
 
+    def __init__(self, delay: str, zone_names: tuple[str, str]):
+        super().__init__(delay)
+        self.zone_names = zone_names
 
-def _ordered_ball_samples(samples: DataFrame, sensors: DataFrame, match_periods: DataFrame,
-                          areas: list[Area], delay: str) -> DataFrame:
-    balls = [r["sensor_id"] for r in collect_small(
-        sensors.where(F.col("kind") == BALL_KIND).select("sensor_id").distinct(), 10_000,
-        "ball sensors")]
-    wanted = (F.col("sensor_id").isin(balls) & F.col("x").isNotNull() & F.col("y").isNotNull()
-              & F.col("period").isNotNull())
-    kept = with_period(samples, match_periods).where(wanted | is_end_of_input())
-    timed = with_event_time(kept.select("match_id", "sensor_id", "ts_ps", "seq", "x", "y"), delay)
-    minutes = timed.groupBy("match_id", "sensor_id", F.window("event_time", "1 minute")) \
-        .agg(F.collect_list(F.struct("ts_ps", "seq", "x", "y")).alias("pts"))
-    flat = minutes.select("match_id", "sensor_id", F.explode("pts").alias("p")) \
-        .select("match_id", "sensor_id", "p.ts_ps", "p.seq", "p.x", "p.y")
-    first, second = areas
-    return flat.select("match_id", "sensor_id", "ts_ps", "seq",
-                       in_area(first).alias("in1"), in_goal(first).alias("goal1"),
-                       in_area(second).alias("in2"), in_goal(second).alias("goal2"))
+    def close_minute(self, match: int, memory: dict, minute: int, samples: np.ndarray
+                     ) -> Iterator[pd.DataFrame]:
+        exits = ([], [])
+        for rows in np.split(samples, np.flatnonzero(np.diff(samples[:, 0])) + 1):
+            ball = f"ball {rows[0, 0]}"
+            *masks, f1, f2 = zone_flag_exits(rows[:, 3] & 1 > 0, rows[:, 3] & 4 > 0,
+                                             *memory.get(ball, (False, False)))
+            memory[ball] = [bool(f1), bool(f2)]
+            for found, mask, goal in zip(exits, masks, (2, 8), strict=True):
+                found.append(rows[mask & (rows[:, 3] & goal == 0)])
+        for zone, found in zip(self.zone_names, exits, strict=True):
+            found = np.concatenate(found)
+            if not len(found):
+                continue
+            found = found[np.lexsort((found[:, 2], found[:, 0], found[:, 1]))]
+            start = memory.get(f"zone {zone}", 0)
+            memory[f"zone {zone}"] = start + len(found)
+            yield pd.DataFrame({"match_id": match, "zone": zone,
+                                "running_count": np.arange(start + 1, start + 1 + len(found)),
+                                "sensor_id": found[:, 0], "ts_ps": found[:, 1]})
 
 
 def averted_goals_stream(samples: DataFrame, sensors: DataFrame, pitch_areas: DataFrame,
@@ -121,9 +89,16 @@ def averted_goals_stream(samples: DataFrame, sensors: DataFrame, pitch_areas: Da
     areas = load_areas(pitch_areas)
     if len(areas) != 2:
         raise ValueError("zone exits need exactly two areas")
-    ordered = _ordered_ball_samples(samples, sensors, match_periods, areas, delay)
-    return ordered.groupBy("match_id").transformWithStateInPandas(
-        AvertedGoalCounter((areas[0].name, areas[1].name)), EXIT_OUTPUT, "Append", "None")
+    balls = sensors.where(F.col("kind") == BALL_KIND).select("sensor_id").distinct() \
+        .withColumn("_ball", F.lit(True))
+    wanted = F.col("_ball") & F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("period").isNotNull()
+    kept = with_period(samples, match_periods).join(balls, "sensor_id", "left") \
+        .where(F.coalesce(wanted, F.lit(False)) | is_end_of_input())
+    place = F.lit(0)
+    for k, condition in enumerate(f(area) for area in areas for f in (in_area, in_goal)):
+        place = place + F.when(condition, 1 << k).otherwise(0)
+    return by_match(kept.withColumn("place", place),
+                    AvertedGoalCounter(delay, (areas[0].name, areas[1].name)), EXIT_OUTPUT)
 
 
 class ExitCounter(StatefulProcessor):

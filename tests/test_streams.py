@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fieldflow.operators import possession
 from fieldflow.operators import tracking as trk
 from fieldflow.operators import zones as batch_zones
 from fieldflow.functions.geometry import load_areas
@@ -102,6 +103,51 @@ def test_movement_and_zones_stream_equal_batch(spark, scratch):
     assert sorted(windows.select(cols).collect()) == sorted(expected.select(cols).collect())
 
 
+def test_every_match_has_its_own_clock(spark, scratch):
+    """Three matches on one match clock: two run side by side, one starts when they are over."""
+    periods, areas, _ = _tables(spark)
+    sensors = spark.createDataFrame(
+        [(4, "ball", None, None), (8, "ball", None, None), (16, "player", "Red", "Ann")],
+        "sensor_id BIGINT, kind STRING, team STRING, player STRING")
+    feed = _feed()
+    rows = [(*r[:13], m, r[14] + (len(feed) if m == 3 else 0)) for m in (1, 2, 3) for r in feed
+            if (r[14] + m) % 7]
+    end = common.end_of_input_rows(spark, spark.createDataFrame([(1,), (2,), (3,)], "match_id BIGINT"), 0)
+    land = f"{scratch}/land"
+
+    def run():
+        src = common.sample_stream(spark, land, 1)
+        for q in [jobs.start_highest_avg_movement(src, periods, f"{scratch}/best", f"{scratch}/ck1", 16, "1 minute"),
+                  jobs.start_averted_goals(src, sensors, areas, periods, f"{scratch}/exits", f"{scratch}/ck2",
+                                           "1 minute"),
+                  jobs.start_team_possession(src, sensors, periods, f"{scratch}/teams", f"{scratch}/ck3",
+                                             "1 minute"),
+                  jobs.start_movement_windows(src, periods, f"{scratch}/windows", f"{scratch}/ck4", "1 minute")]:
+            q.awaitTermination()
+
+    parts = _parts(spark, rows, 3)
+    for part in parts[:2]:
+        _write(part, land)
+    run()
+    before = spark.read.parquet(f"{scratch}/teams").count()
+    for part in (parts[2], end, spark.createDataFrame(rows[:50], TRACKING)):
+        _write(part, land)  # samples sent after the end of their match change nothing
+    run()
+
+    batch = spark.createDataFrame(rows, TRACKING)
+    teams = spark.read.parquet(f"{scratch}/teams")
+    expected = possession.team_windows(possession.ball_holders(batch, sensors, periods))
+    assert sorted(teams.collect()) == sorted(expected.select(teams.columns).collect())
+    assert 0 < before < teams.count()
+    best = spark.read.schema(movement.BEST_OUTPUT).csv(f"{scratch}/best")
+    assert sorted(best.collect()) == sorted(trk.highest_avg_movement(batch, periods, 16).collect())
+    exits = spark.read.schema(zones.EXIT_OUTPUT).csv(f"{scratch}/exits")
+    play = batch_zones.ball_samples(batch, sensors, periods)
+    assert sorted(exits.collect()) == sorted(batch_zones.averted_goals(play, load_areas(areas)).collect())
+    windows = spark.read.parquet(f"{scratch}/windows")
+    assert sorted(windows.collect()) == sorted(trk.movement_windows(batch, periods).select(windows.columns).collect())
+
+
 def test_late_row_is_dropped_without_delay(spark, scratch):
     periods, _, _ = _tables(spark)
     base = [(16, 10800 * S + i * 10 * S, i * 10, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 1, i)
