@@ -21,12 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from fieldflow.session import scratch_folder
+from fieldflow.operators.small import broadcast_if_small
+from fieldflow.session import materialize, scratch_folder
 from fieldflow.sources.logs import append_entry, read_entries
 
 # Frontiers up to this estimated size are broadcast to the edge scan; larger ones
 # are joined with a shuffle of the frontier only (the edges are kept partitioned).
 BROADCAST_FRONTIER_BYTES = 64 * 1024 * 1024
+# Edges of one vertex that are kept together; a vertex with more is a hub.
+HUB_EDGES = 1_000_000
+MAX_BROADCAST_HUBS = 100_000
 
 def clean_edges(edges: DataFrame) -> DataFrame:
     """Distinct directed edges without self-loops."""
@@ -124,14 +128,39 @@ class _Rounds:
         return self.spark.read.schema(self.schema).parquet(*[self.paths[k] for k in ks])
 
 
-def _maybe_broadcast(frontier: DataFrame, rows: int, row_bytes: int) -> DataFrame:
-    return F.broadcast(frontier) if rows * row_bytes <= BROADCAST_FRONTIER_BYTES else frontier
+class _Adjacency:
+    """Distinct edges, cached by source vertex so that no search round moves them again.
 
+    The edges of a hub would all lie in one partition; they are dealt over several by a salt,
+    and only a frontier row of such a hub is copied for each of them.
+    """
 
-def _partitioned_edges(edges: DataFrame) -> DataFrame:
-    """Distinct edges, cached as the deduplication spreads them: by both ends, so that the
-    edges of a hub lie in many partitions."""
-    return clean_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, edges: DataFrame):
+        spark = edges.sparkSession
+        distinct = clean_edges(edges)
+        salts = F.ceil(F.count(F.lit(1)) / HUB_EDGES).cast("int")
+        hubs = distinct.groupBy("src").agg(salts.alias("salts")).where(F.col("salts") > 1)
+        self.hubs = broadcast_if_small(hubs.persist(StorageLevel.MEMORY_AND_DISK), MAX_BROADCAST_HUBS)
+        salt = F.pmod(F.xxhash64("dst"), F.coalesce("salts", F.lit(1))).cast("int")
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.edges = distinct.join(self.hubs, "src", "left").select("src", "dst", salt.alias("salt")) \
+            .repartition(partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def follow(self, frontier: DataFrame, rows: int, row_bytes: int) -> DataFrame:
+        """Every row of ``frontier`` with the ``dst`` of each edge that leaves its ``vertex``.
+
+        A frontier of a bounded size is broadcast; a larger one is shuffled to the edges.
+        """
+        if rows * row_bytes <= BROADCAST_FRONTIER_BYTES:
+            return F.broadcast(frontier).join(self.edges, F.col("vertex") == F.col("src")).drop("src", "salt")
+        spread = frontier.join(self.hubs.withColumnRenamed("src", "vertex"), "vertex", "left").withColumn(
+            "salt", F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1))).drop("salts") \
+            .withColumnRenamed("vertex", "src")
+        return spread.join(self.edges, ["src", "salt"]).withColumnRenamed("src", "vertex").drop("salt")
+
+    def unpersist(self) -> None:
+        self.edges.unpersist()
+        self.hubs.unpersist()
 
 
 def _fingerprint(edges: DataFrame) -> list[int]:
@@ -166,14 +195,12 @@ def search_rounds(edges: DataFrame, source: int, max_hops: int | None = None,
         done = [0]
     else:
         size = state.sizes[done[-1]]
-    adjacency = _partitioned_edges(edges)
+    adjacency = _Adjacency(edges)
     try:
         while size > 0 and (max_hops is None or done[-1] < max_hops):
             k = done[-1]
-            frontier = _maybe_broadcast(state.read([k]), size, 40 + 8 * (k + 1))
-            candidates = frontier.join(adjacency, frontier["vertex"] == adjacency["src"]).select(
-                adjacency["dst"].alias("vertex"),
-                F.array_append(frontier["path"], adjacency["dst"]).alias("path"))
+            candidates = adjacency.follow(state.read([k]), size, 40 + 8 * (k + 1)).select(
+                F.col("dst").alias("vertex"), F.array_append("path", F.col("dst")).alias("path"))
             best = candidates.groupBy("vertex").agg(F.min("path").alias("path"))
             reached = state.read(done).select("vertex")
             new = best.join(reached, "vertex", "left_anti").select(
@@ -240,13 +267,12 @@ def multi_source_distances(edges: DataFrame, sources: list[int],
         done = [0]
     else:
         size = state.sizes[done[-1]]
-    adjacency = _partitioned_edges(edges)
+    adjacency = _Adjacency(edges)
     try:
         while size > 0:
             k = done[-1]
-            frontier = _maybe_broadcast(state.read([k]), size, 48)
-            candidates = frontier.join(adjacency, frontier["vertex"] == adjacency["src"]).select(
-                frontier["source"], adjacency["dst"].alias("vertex")).distinct()
+            candidates = adjacency.follow(state.read([k]), size, 48).select(
+                "source", F.col("dst").alias("vertex")).distinct()
             reached = state.read(done).select("source", "vertex")
             new = candidates.join(reached, ["source", "vertex"], "left_anti") \
                 .withColumn("distance", F.lit(k + 1).cast("bigint"))
@@ -262,22 +288,22 @@ def multi_source_distances(edges: DataFrame, sources: list[int],
 _CHANGE_STATE = "vertex BIGINT, distance BIGINT, path ARRAY<BIGINT>"
 
 
-def update_shortest_paths(stored: DataFrame, old_edges: DataFrame, new_edges: DataFrame,
-                          source: int, state_dir: str | None = None) -> DataFrame:
-    """Bring a stored shortest-path result up to date after edges are added.
+def added_edge_changes(stored: DataFrame, old_edges: DataFrame, new_edges: DataFrame,
+                       source: int, state_dir: str | None = None) -> DataFrame:
+    """Rows of a stored shortest-path result that change or are new after edges are added.
 
     New edges can only shorten a path or give a smaller one of equal length, so the
     update relaxes outwards from the vertices that improve: each round offers every
     out-neighbour of the vertices changed in the previous round a path one hop longer,
-    and keeps the offers that beat the vertex's current distance and path. Rows of
-    vertices that never improve are carried over untouched; new vertices are added.
+    and keeps the offers that beat the vertex's current distance and path. Vertices that
+    never improve give no row; new vertices do, with a null path if they aren't reached.
     """
     spark = stored.sparkSession
     state = _Rounds(spark, state_dir or scratch_folder(spark, "path-update"), _CHANGE_STATE)
     all_edges = old_edges.select("src", "dst").unionByName(new_edges.select("src", "dst"))
     state.check_params({"kind": "update", "source": int(source), "edges": _fingerprint(all_edges),
                         "new": _fingerprint(new_edges)})
-    adjacency = _partitioned_edges(all_edges)
+    adjacency = _Adjacency(all_edges)
     current = (stored.where(F.col("distance").isNotNull())
                .select("vertex", F.struct("distance", "path").alias("label"))
                .repartition("vertex").persist(StorageLevel.MEMORY_AND_DISK))
@@ -310,24 +336,64 @@ def update_shortest_paths(stored: DataFrame, old_edges: DataFrame, new_edges: Da
         while size > 0:
             k = done[-1]
             longest = state.read([k]).agg(F.max("distance")).first()[0]
-            frontier = _maybe_broadcast(state.read([k]), size, 48 + 8 * (longest + 1))
-            offers = frontier.join(adjacency, frontier["vertex"] == adjacency["src"]).select(
-                adjacency["dst"].alias("vertex"), (frontier["distance"] + 1).alias("distance"),
-                F.array_append(frontier["path"], adjacency["dst"]).alias("path"))
+            offers = adjacency.follow(state.read([k]), size, 48 + 8 * (longest + 1)).select(
+                F.col("dst").alias("vertex"), (F.col("distance") + 1).alias("distance"),
+                F.array_append("path", F.col("dst")).alias("path"))
             size = state.write(k + 1, improving(offers, done))
             done.append(k + 1)
         changes = (state.read(done).groupBy("vertex")
                    .agg(F.min(F.struct("distance", "path")).alias("c"))
                    .select("vertex", "c.distance", "c.path"))
-        kept = stored.join(changes.select("vertex"), "vertex", "left_anti") \
-            .select("vertex", "path", "distance")
         added = vertices_of(all_edges).join(stored.select("vertex"), "vertex", "left_anti") \
             .join(changes.select("vertex"), "vertex", "left_anti") \
             .select("vertex", F.lit(None).cast("array<bigint>").alias("path"),
                     F.lit(None).cast("bigint").alias("distance"))
-        result = kept.unionByName(changes.select("vertex", "path", "distance")).unionByName(added)
+        result = changes.select("vertex", "path", "distance").unionByName(added)
     finally:
         current.unpersist()
         adjacency.unpersist()
     return result.select(F.lit(source).cast("bigint").alias("source"), "vertex", "path",
                          "distance")
+
+
+def replace_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored result with the rows of ``changes`` in place of those of the same vertex."""
+    return stored.join(changes.select("vertex"), "vertex", "left_anti").select(*changes.columns) \
+        .unionByName(changes)
+
+
+def update_shortest_paths(stored: DataFrame, old_edges: DataFrame, new_edges: DataFrame,
+                          source: int, state_dir: str | None = None) -> DataFrame:
+    """A stored shortest-path result brought up to date after edges are added."""
+    return replace_rows(stored, added_edge_changes(stored, old_edges, new_edges, source, state_dir))
+
+
+def one_way_edges(edges: DataFrame) -> DataFrame:
+    """Distinct edges without one in the other direction."""
+    distinct = clean_edges(edges)
+    back = distinct.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return distinct.join(back, ["src", "dst"], "left_anti")
+
+
+def withdrawn_edge_changes(stored: DataFrame, edges: DataFrame, withdrawn: DataFrame, source: int,
+                           state_dir: str | None = None) -> DataFrame:
+    """Rows of a stored shortest-path result that change after edges are withdrawn.
+
+    ``edges`` are those the result was made from. Paths can only get longer or greater, so a
+    vertex whose path uses no withdrawn edge keeps it. The others lose theirs and are reached
+    anew from their intact neighbours. They all give a row, with a null path if out of reach.
+    """
+    gone = clean_edges(withdrawn)
+    left = clean_edges(edges).join(gone, ["src", "dst"], "left_anti")
+    steps = F.arrays_zip(F.slice("path", 1, F.size("path") - 1).alias("src"),
+                         F.slice("path", 2, F.size("path") - 1).alias("dst"))
+    broken = materialize(
+        stored.where(F.col("distance") > 0).select("vertex", F.explode(steps).alias("e"))
+        .select("vertex", "e.src", "e.dst").join(gone, ["src", "dst"], "left_semi").select("vertex").distinct())
+    intact = stored.join(broken, "vertex", "left_anti")
+    into_broken = left.join(broken.withColumnRenamed("vertex", "dst"), "dst", "left_semi").select("src", "dst")
+    known = intact.unionByName(broken.withColumn("source", F.lit(source).cast("bigint")),
+                               allowMissingColumns=True)
+    found = added_edge_changes(known, left, into_broken, source, state_dir)
+    return broken.join(found, "vertex", "left").select(
+        F.lit(source).cast("bigint").alias("source"), "vertex", "path", "distance")

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldflow.functions.paths import compact_line, padded_line
-from fieldflow.operators import graph
+from fieldflow.operators import components, graph, neighbourhoods
 from fieldflow.sources.edges import edge_quarantine, scan_edges
+from fieldflow.session import scratch_folder
+from fieldflow.sources.keyed import KeyedTable
 from fieldflow.sources.sinks import write_table, write_text_lines
 from fieldflow.sources.tables import read_table
 
@@ -140,13 +142,74 @@ def write_shortest_paths_from_text(spark: SparkSession, data_dir: str, out_dir:
     write_text_lines(rows.select(compact_line().alias("line")), f"{out_dir}/report")
 
 
-def shortest_paths_incremental(spark: SparkSession, data_dir: str,
-                               source: int = DEFAULT_SOURCE) -> DataFrame:
-    """The shortest paths over ``links`` updated with the edges of ``link_lines``."""
+def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of connected vertices that every vertex belongs to, and its size."""
+    return components.groups(_links(spark, data_dir))
+
+
+def collaborator_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every author the ``k`` people with most shared collaborators they haven't worked with."""
+    return neighbourhoods.suggestions(_links(spark, data_dir), k)
+
+
+def harmonic_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many others every vertex reaches, and how closely, estimated within a few percent."""
+    return neighbourhoods.harmonic_closeness(_links(spark, data_dir))
+
+
+# --- a stored result ---------------------------------------------------------------
+
+def store_shortest_paths(spark: SparkSession, edges: DataFrame, source: int, store_dir: str) -> KeyedTable:
+    """Search all shortest paths over ``edges`` and keep them below ``store_dir``."""
+    store = KeyedTable(spark, store_dir, ["vertex"])
+    if store.exists():
+        raise ValueError(f"{store_dir} already holds a result; update it instead")
+    store.update(graph.shortest_paths(edges, source))
+    return store
+
+
+def add_edges(spark: SparkSession, store_dir: str, edges: DataFrame, new_edges: DataFrame, source: int) -> None:
+    """Update the result stored for ``edges`` with ``new_edges``; only changed rows are written."""
+    store = KeyedTable(spark, store_dir, ["vertex"])
+    store.update(graph.added_edge_changes(store.read(), edges, new_edges, source))
+
+
+def withdraw_edges(spark: SparkSession, store_dir: str, edges: DataFrame, withdrawn: DataFrame,
+                   source: int) -> None:
+    """Correct the result stored for ``edges`` after some are withdrawn; only the rows of
+    vertices whose path used one are written."""
+    store = KeyedTable(spark, store_dir, ["vertex"])
+    store.update(graph.withdrawn_edge_changes(store.read(), edges, withdrawn, source))
+
+
+def shortest_paths_incremental(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE,
+                               store_dir: str | None = None) -> DataFrame:
+    """The stored shortest paths over ``links``, updated with the edges of ``link_lines``.
+
+    ``store_dir`` may hold the result over ``links`` from an earlier run.
+    """
+    return _updated_store(spark, _links(spark, data_dir), source, store_dir, add_edges,
+                          scan_edges(read_table(spark, data_dir, "link_lines")))
+
+
+def path_store_withdrawals(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE,
+                           store_dir: str | None = None) -> DataFrame:
+    """The stored shortest paths over ``links``, corrected after all edges that are listed in one
+    direction only are withdrawn.
+
+    ``store_dir`` may hold the result over ``links`` from an earlier run.
+    """
     links = _links(spark, data_dir)
-    stored = graph.shortest_paths(links, source)
-    new_edges = scan_edges(read_table(spark, data_dir, "link_lines"))
-    return graph.update_shortest_paths(stored, links, new_edges, source)
+    return _updated_store(spark, links, source, store_dir, withdraw_edges, graph.one_way_edges(links))
+
+
+def _updated_store(spark, links, source, store_dir, update, edges) -> DataFrame:
+    store_dir = store_dir or scratch_folder(spark, "path-store")
+    store = KeyedTable(spark, store_dir, ["vertex"])
+    if not store.exists():
+        store_shortest_paths(spark, links, source, store_dir)
+    update(spark, store_dir, links, edges, source)
+    return store.read()
 
 
 EDGE_LIST_SCAN_SQL = """
@@ -200,3 +263,22 @@ FROM v
 MULTI_SOURCE_HOP_DISTANCES_SQL = _DISTANCES_SQL.format(sources="[1, 2, 3]") + """
 SELECT source::BIGINT AS source, vertex, distance FROM dist
 """
+
+COLLABORATION_GROUPS_SQL = """
+WITH RECURSIVE e AS (SELECT src AS a, dst AS b FROM links UNION SELECT dst, src FROM links
+                     UNION SELECT src, src FROM links UNION SELECT dst, dst FROM links),
+g(vertex, reached) AS (SELECT a, b FROM e UNION SELECT g.vertex, e.b FROM g JOIN e ON e.a = g.reached),
+m AS (SELECT vertex, min(reached) AS group_id, count(DISTINCT reached) AS group_size FROM g GROUP BY vertex)
+SELECT vertex, group_id, group_size FROM m
+"""
+
+COLLABORATOR_SUGGESTIONS_SQL = """
+WITH e AS (SELECT src AS a, dst AS b FROM links WHERE src <> dst
+           UNION SELECT dst, src FROM links WHERE src <> dst),
+c AS (SELECT x.b AS vertex, y.b AS suggestion, count(*) AS common
+      FROM e x JOIN e y ON x.a = y.a AND x.b <> y.b GROUP BY ALL)
+SELECT vertex, suggestion, common,
+       row_number() OVER (PARTITION BY vertex ORDER BY common DESC, suggestion)::INT AS place
+FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.a = c.vertex AND e.b = c.suggestion)
+QUALIFY place <= 10
+"""

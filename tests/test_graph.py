@@ -5,9 +5,10 @@ import duckdb
 import pytest
 
 from fieldflow.functions.paths import compact_line, padded_line
-from fieldflow.operators import graph
+from fieldflow.operators import components, graph, neighbourhoods
 from fieldflow.plans import graphs
 from fieldflow.sources.edges import edge_quarantine, scan_edges
+from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
 
 SMALL_EDGES = [(1, 2), (1, 2), (1, 10), (2, 4), (10, 4), (4, 1), (4, 4), (4, 5), (7, 8)]
@@ -220,3 +221,75 @@ def test_resuming_on_another_graph_is_refused(spark, scratch):
     graph.shortest_paths(edges((1, 2), (2, 3)), 1, state_dir=f"{scratch}/state").collect()
     with pytest.raises(ValueError, match="another search"):
         graph.shortest_paths(edges((1, 3), (1, 4)), 1, state_dir=f"{scratch}/state")
+
+
+def _links_of(folder):
+    return [tuple(r) for r in duckdb.sql(f"select src, dst from '{folder}/links.parquet'").fetchall()]
+
+
+def test_large_frontiers_and_hubs(spark, sf0001, monkeypatch):
+    """Frontiers too large to broadcast, and vertices whose edges are dealt over several keys."""
+    monkeypatch.setattr(graph, "BROADCAST_FRONTIER_BYTES", 0)
+    monkeypatch.setattr(graph, "HUB_EDGES", 3)
+    assert as_dict(graphs.shortest_paths(spark, sf0001, 1).collect()) == model_paths(_links_of(sf0001), 1)
+
+
+def test_withdrawn_edges(spark, sf0001, scratch):
+    for folder in (sf0001, os.path.join(data_root(), "odd")):
+        links = _links_of(folder)
+        left = [(s, d) for s, d in links if (d, s) in set(links)]
+        expected = {v: (None, None) for e in links for v in e} | {1: ([1], 0)} | model_paths(left, 1)
+        assert as_dict(graphs.path_store_withdrawals(spark, folder, 1).collect()) == expected
+
+
+def test_path_store_is_updated_in_place(spark, scratch):
+    edges = [(1, 2), (2, 3), (3, 4), (4, 5), (1, 6), (6, 5), (7, 8), (2, 9)]
+    store = graphs.store_shortest_paths(spark, edges_df(spark, edges), 1, f"{scratch}/store")
+    with pytest.raises(ValueError, match="already"):
+        graphs.store_shortest_paths(spark, edges_df(spark, edges), 1, f"{scratch}/store")
+    written = lambda: sorted(os.listdir(f"{scratch}/store"))
+    before = written()
+    graphs.withdraw_edges(spark, f"{scratch}/store", edges_df(spark, edges), edges_df(spark, [(1, 2)]), 1)
+    edges.remove((1, 2))
+    (delta,) = set(written()) - set(before)
+    assert {r["vertex"] for r in spark.read.parquet(f"{scratch}/store/{delta}").collect()} == {2, 3, 4, 9}
+    expected = model_paths(edges, 1) | {v: (None, None) for v in (2, 3, 4, 9)}
+    assert as_dict(store.read().collect()) == expected
+    graphs.add_edges(spark, f"{scratch}/store", edges_df(spark, edges), edges_df(spark, [(5, 2), (8, 10)]), 1)
+    expected = model_paths([*edges, (5, 2), (8, 10)], 1)
+    assert as_dict(store.read().collect()) == expected
+    store.compact()
+    assert as_dict(store.read().collect()) == expected
+    graphs.withdraw_edges(spark, f"{scratch}/store", edges_df(spark, [*edges, (5, 2), (8, 10)]),
+                          edges_df(spark, [(5, 2), (5, 2), (8, 10)]), 1)
+    assert as_dict(store.read().collect()) == model_paths(edges, 1) | {10: (None, None)}
+
+
+def test_groups_and_suggestions_match_sql(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(components, "LARGE_GROUP", 20)
+    for folder in (sf0001, os.path.join(data_root(), "odd")):
+        assert_same_rows(graphs.collaboration_groups(spark, folder).collect(),
+                         duckdb_rows(folder, graphs.COLLABORATION_GROUPS_SQL))
+        expected = duckdb_rows(folder, graphs.COLLABORATOR_SUGGESTIONS_SQL)
+        assert_same_rows(graphs.collaborator_suggestions(spark, folder).collect(), expected)
+        links = spark.read.parquet(f"{folder}/links.parquet")
+        assert_same_rows(neighbourhoods.suggestions(links, hub_neighbours=4).collect(), expected)
+
+
+def test_closeness(spark, sf001):
+    links = _links_of(sf001)
+    chain = [(-k, -k - 1) for k in range(1, 9)] + [(-20, -20)]
+    rows = neighbourhoods.harmonic_closeness(edges_df(spark, links + chain)).collect()
+    after = collections.defaultdict(set)
+    for s, d in links + chain:
+        after[s].add(d)
+    assert {r["vertex"] for r in rows} == {v for e in links + chain for v in e}
+    for r in rows:
+        seen, frontier, hops, closeness = {r["vertex"]}, {r["vertex"]}, 0, 0.0
+        while frontier:
+            hops += 1
+            frontier = set().union(*(after[v] for v in frontier if v in after)) - seen
+            seen |= frontier
+            closeness += len(frontier) / hops
+        assert abs(r["reachable"] - len(seen) + 1) <= 0.1 * (len(seen) - 1)
+        assert abs(r["closeness"] - closeness) <= 0.1 * closeness + 1e-12
