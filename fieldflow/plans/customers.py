@@ -16,7 +16,7 @@ from fieldflow.operators import relational as rel
 from fieldflow.sources import ledger
 from fieldflow.sources.sinks import (key_value_line, write_csv_report, write_table,
                                      write_table_version, write_text_lines)
-from fieldflow.sources.tables import read_table
+from fieldflow.sources.tables import read_raw_lines, read_table
 
 
 def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger_lines")
+    return read_raw_lines(spark, data_dir, "ledger_lines")
 
 
 # --- reports over the typed tables -------------------------------------------------

@@ -16,7 +16,7 @@ from fieldflow.operators import tracking as trk
 from fieldflow.operators import zones
 from fieldflow.sources.sensors import sample_quarantine, scan_samples
 from fieldflow.sources.sinks import write_csv_report, write_table
-from fieldflow.sources.tables import read_table
+from fieldflow.sources.tables import read_raw_lines, read_table
 
 DEFAULT_SENSOR = 16
 
@@ -362,17 +362,17 @@ WHERE lateness_ps >= 1000000000000
 
 def sensor_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed samples of the good lines of the raw sensor recordings."""
-    return scan_samples(_t(spark, data_dir, "sensor_lines"))
+    return scan_samples(read_raw_lines(spark, data_dir, "sensor_lines"))
 
 
 def sensor_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sensor lines that cannot be read, with the reason."""
-    return sample_quarantine(_t(spark, data_dir, "sensor_lines"))
+    return sample_quarantine(read_raw_lines(spark, data_dir, "sensor_lines"))
 
 
 def write_sensor_file_scan(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the typed samples and the quarantine of bad lines as tables."""
-    lines = _t(spark, data_dir, "sensor_lines")
+    lines = read_raw_lines(spark, data_dir, "sensor_lines")
     write_table(scan_samples(lines), f"{out_dir}/samples")
     write_table(sample_quarantine(lines), f"{out_dir}/quarantine")
 
@@ -381,7 +381,7 @@ def highest_avg_movement_from_text(spark: SparkSession, data_dir: str,
                                    sensor: int = DEFAULT_SENSOR) -> DataFrame:
     """Running best window mean step of one player, from raw recordings (one match per
     file; the line number orders samples with equal times)."""
-    samples = scan_samples(_t(spark, data_dir, "sensor_lines"))
+    samples = scan_samples(read_raw_lines(spark, data_dir, "sensor_lines"))
     return trk.highest_avg_movement(samples, _t(spark, data_dir, "match_periods"), sensor,
                                     match="path", seq="line_no")
 
@@ -393,13 +393,13 @@ def write_highest_avg_movement_from_text(spark: SparkSession, data_dir: str, out
     rows = highest_avg_movement_from_text(spark, data_dir, sensor)
     write_csv_report(rows.select("first_ts_ps", "last_ts_ps", "mean_step"),
                      f"{out_dir}/report", replace=True)
-    write_table(sample_quarantine(_t(spark, data_dir, "sensor_lines")),
+    write_table(sample_quarantine(read_raw_lines(spark, data_dir, "sensor_lines")),
                 f"{out_dir}/quarantine", replace=True)
 
 
 def averted_goals_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of non-goal ball exits per file and area, from raw recordings."""
-    samples = scan_samples(_t(spark, data_dir, "sensor_lines"))
+    samples = scan_samples(read_raw_lines(spark, data_dir, "sensor_lines"))
     balls = _balls(spark, data_dir, samples)
     return zones.averted_goals(balls, _areas(spark, data_dir), match="path", seq="line_no")
 
@@ -409,7 +409,7 @@ def write_averted_goals_from_text(spark: SparkSession, data_dir: str, out_dir: s
     and the unreadable lines as a quarantine table."""
     rows = averted_goals_from_text(spark, data_dir)
     write_csv_report(rows.select("zone", "running_count"), f"{out_dir}/report", replace=True)
-    write_table(sample_quarantine(_t(spark, data_dir, "sensor_lines")),
+    write_table(sample_quarantine(read_raw_lines(spark, data_dir, "sensor_lines")),
                 f"{out_dir}/quarantine", replace=True)
 
 

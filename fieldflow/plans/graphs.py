@@ -16,7 +16,7 @@ from fieldflow.sources.edges import edge_quarantine, scan_edges
 from fieldflow.session import scratch_folder
 from fieldflow.sources.keyed import KeyedTable
 from fieldflow.sources.sinks import write_table, write_text_lines
-from fieldflow.sources.tables import read_table
+from fieldflow.sources.tables import read_raw_lines, read_table
 
 DEFAULT_SOURCE = 1
 DEFAULT_MAX_HOPS = 30
@@ -75,12 +75,12 @@ def write_path_report(lines: DataFrame, out_dir: str) -> None:
 
 def edge_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed edges ``(path, line_no, src, dst)`` of the raw edge-list files."""
-    return scan_edges(read_table(spark, data_dir, "link_lines"))
+    return scan_edges(read_raw_lines(spark, data_dir, "link_lines"))
 
 
 def write_edge_list_scan(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the edges and the quarantine of unreadable lines as tables."""
-    lines = read_table(spark, data_dir, "link_lines")
+    lines = read_raw_lines(spark, data_dir, "link_lines")
     write_table(scan_edges(lines), f"{out_dir}/edges")
     write_table(edge_quarantine(lines), f"{out_dir}/quarantine")
 
@@ -128,7 +128,7 @@ def shortest_paths_from_text(spark: SparkSession, data_dir: str,
                              source: int = DEFAULT_SOURCE,
                              state_dir: str | None = None) -> DataFrame:
     """Shortest paths over the edges read from the raw edge-list files."""
-    edges = scan_edges(read_table(spark, data_dir, "link_lines"))
+    edges = scan_edges(read_raw_lines(spark, data_dir, "link_lines"))
     return graph.shortest_paths(edges, source, state_dir=state_dir)
 
 
@@ -136,7 +136,7 @@ def write_shortest_paths_from_text(spark: SparkSession, data_dir: str, out_dir:
                                    source: int = DEFAULT_SOURCE,
                                    state_dir: str | None = None) -> None:
     """End to end: scan, quarantine bad lines, search and write the compact report."""
-    lines = read_table(spark, data_dir, "link_lines")
+    lines = read_raw_lines(spark, data_dir, "link_lines")
     write_table(edge_quarantine(lines), f"{out_dir}/quarantine")
     rows = graph.shortest_paths(scan_edges(lines), source, state_dir=state_dir)
     write_text_lines(rows.select(compact_line().alias("line")), f"{out_dir}/report")
@@ -189,7 +189,7 @@ def shortest_paths_incremental(spark: SparkSession, data_dir: str, source: int =
     ``store_dir`` may hold the result over ``links`` from an earlier run.
     """
     return _updated_store(spark, _links(spark, data_dir), source, store_dir, add_edges,
-                          scan_edges(read_table(spark, data_dir, "link_lines")))
+                          scan_edges(read_raw_lines(spark, data_dir, "link_lines")))
 
 
 def path_store_withdrawals(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE,

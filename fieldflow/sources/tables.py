@@ -2,36 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldflow.operators.small import broadcast_if_small
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def number_lines(files: DataFrame) -> DataFrame:
-    """Turn ``(path, value)`` rows holding whole files into ``(path, line_no, line)``.
-
-    Lines are numbered from 1. A final line break does not start an extra empty line.
-    """
-    parts = F.split(F.col("value"), "\n", -1)
-    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)) \
-        .otherwise(parts)
-    numbered = files.select("path", F.posexplode(lines).alias("pos", "line"))
-    return numbered.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+# A split of a file gives one row of the table that numbers lines.
+MAX_BROADCAST_SPLITS = 2_000_000
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read raw text files as ``(path, line_no, line)`` rows.
+    """Read raw text files of any size, also in subfolders, as ``(path, line_no, line)`` rows.
 
-    Each file is read whole by one task so that its lines can be numbered in order;
-    this suits files of moderate size. Very large recordings are better landed as
-    ``(path, line_no, line)`` tables, the layout every scanner here accepts.
+    Lines end with a line feed and are numbered from 1 in each file. Large files are split over
+    many tasks: a first pass counts the lines of every split, so that each knows how many lines
+    come before it. The second reads the same splits again, in the same order.
     """
-    files = spark.read.text(paths, wholetext=True)
-    return number_lines(files.select(F.col("_metadata.file_path").alias("path"), "value"))
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
+    rows = files.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    splits = rows.groupBy("path", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("path").orderBy("_split")) - F.col("_n")
+    places = splits.select("path", "_split", (before - F.col("_first")).alias("_shift"))
+    return rows.join(broadcast_if_small(places, MAX_BROADCAST_SPLITS), ["path", "_split"]) \
+        .select("path", (F.col("_row") + F.col("_shift") + 1).alias("line_no"), "line")
+
+
+def read_raw_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Raw lines ``(path, line_no, line)`` of the table ``name``, or, if there is no such table, of
+    the text files in the folder ``<data_dir>/<name>``."""
+    try:
+        return read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_text_lines(spark, f"{data_dir.rstrip('/')}/{name}")
 
 
 def read_delimited(spark: SparkSession, paths: str | list[str], schema, sep: str = "|",

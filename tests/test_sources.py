@@ -13,6 +13,26 @@ from fieldflow.sources.tables import read_delimited, read_table, read_text_lines
 from tests.conftest import data_root
 
 
+def test_large_files_are_split(spark, scratch):
+    """Lines keep their numbers when a file is read by many tasks."""
+    os.makedirs(f"{scratch}/raw/deep")
+    expected = []
+    for name, n in (("a.txt", 3000), ("deep/b.txt", 700), ("c.txt", 1), ("empty.txt", 0)):
+        lines = [f"{k}" * (k % 50) + "\r" * (k % 2) for k in range(n)]
+        with open(f"{scratch}/raw/{name}", "w", newline="") as out:
+            out.write("\n".join(lines) + "\n" * (name == "a.txt"))
+        expected += [(name.split("/")[-1], k + 1, line) for k, line in enumerate(lines)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = read_text_lines(spark, f"{scratch}/raw")
+        assert found.rdd.getNumPartitions() > 20
+        rows = sorted((r.path.split("/")[-1], r.line_no, r.line) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == [r for r in sorted(expected) if r[:2] != ("c.txt", 1)]
+
+
 def test_read_text_lines_numbers_lines(spark, scratch):
     path = os.path.join(scratch, "g.txt")
     with open(path, "w") as fh:
