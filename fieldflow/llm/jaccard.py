@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from fieldflow.llm.components import components
 from fieldflow.llm.texts import byte_blocks, is_space_table, mix, span_hashes, word_spans
+from fieldflow.operators.components import components
 from fieldflow.session import materialize
 
 SPACE = is_space_table()

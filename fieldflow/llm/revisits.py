@@ -40,7 +40,7 @@ def lower_names(headers: Column) -> Column:
 def resolve_revisits(captures: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Every not-modified capture with the full response it stands for.
 
-    ``captures`` has ``record_id`` (unique integer), ``url``, ``captured_at`` (timestamp),
+    ``captures`` has ``record_id`` (integer; rows that repeat it are one capture), ``url``, ``captured_at`` (timestamp),
     ``status``, ``headers`` (map) and ``payload_digest``. Rows with status 304 are resolved
     against earlier rows with status 200 and a digest. Returns ``record_id``, ``url_key``,
     ``captured_at``, ``outcome``, ``original_id``, ``status``, ``headers`` and
@@ -59,11 +59,12 @@ def resolve_revisits(captures: DataFrame, bucket_seconds: int = 86_400) -> DataF
         .withColumn("full", F.when(F.col("status") == 200, F.struct("at", "record_id"))))
     earlier = max_before(moments, ["url_key"], "at", "full",
                          F.expr(f"at div {bucket_seconds * 1_000_000}"), "found") \
-        .where("status = 304").select("record_id", F.col("found.record_id").alias("original_id"))
-    originals = rows.where(full).select(
+        .where("status = 304").select("record_id", F.col("found.record_id").alias("original_id")) \
+        .dropDuplicates(["record_id"])
+    originals = rows.where(full).dropDuplicates(["record_id"]).select(
         F.col("record_id").alias("original_id"), lower_names(F.col("headers")).alias("first_headers"),
         F.col("payload_digest").alias("first_digest"))
-    revisits = rows.where("status = 304").withColumn("headers", lower_names(F.col("headers"))) \
+    revisits = rows.where("status = 304").dropDuplicates(["record_id"]).withColumn("headers", lower_names(F.col("headers"))) \
         .join(earlier, "record_id", "left").join(originals, "original_id", "left")
 
     tag = lambda headers: F.regexp_replace(F.trim(F.try_element_at(headers, F.lit("etag"))), "^W/", "")

@@ -8,6 +8,7 @@ never passes unnoticed.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 import struct
@@ -26,6 +27,8 @@ from tokenizers import Regex, Tokenizer, models, normalizers
 from fieldflow.llm.packing import WordEncoder
 from fieldflow.llm.texts import byte_blocks
 
+LOG = logging.getLogger(__name__)
+
 MARKER = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -139,7 +142,7 @@ def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 class CheckedEncoder(WordEncoder):
-    """Encodes words, or whole texts where the model needs it, by both libraries and collects
+    """Encodes words, or whole texts where the model needs it, by both libraries and logs
     those that differ."""
 
     def __init__(self, path: str):
@@ -148,7 +151,6 @@ class CheckedEncoder(WordEncoder):
         self.model = Model.parse(content)
         self.by_words = self.model.has_separate_words()
         self.original = sentencepiece.SentencePieceProcessor(model_proto=content)
-        self.differing: set[str] = set()
         super().__init__(self.model.tokenizer(), spaced_words)
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
@@ -157,17 +159,18 @@ class CheckedEncoder(WordEncoder):
         plain = [w.removeprefix(" ") for w in words] if self.model.prefix else words
         expected = self.original.encode(plain, num_threads=1)
         worth = lambda ids: sum(self.model.scores[i] for i in ids)
-        for w, a, b in zip(words, found, expected, strict=True):
-            if a != b and w != " " and not (
-                    self.model.kind == UNIGRAM and math.isclose(worth(a), worth(b), rel_tol=1e-5)):
-                self.differing.add(w)
-        # Of unigram pieces of equal worth, rounding decides; the original's choice counts.
-        return found if self.by_words else expected
+        differing = [w for w, a, b in zip(words, found, expected, strict=True) if a != b and w != " " and not (
+            self.model.kind == UNIGRAM and math.isclose(worth(a), worth(b), rel_tol=1e-5))]
+        if differing:
+            LOG.warning("encoded differently, the original's ids are used: %s", differing[:5])
+        # Of unigram pieces of equal worth, rounding decides; the original's choice counts, too.
+        return [a if a == b or w == " " else b for w, a, b in zip(words, found, expected, strict=True)]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if self.by_words:
-            return super().encode(data, offsets)
         whole = data.tobytes()
+        # The marker itself in a text counts as a space, so words can't be told apart there.
+        if self.by_words and MARKER.encode() not in whole:
+            return super().encode(data, offsets)
         found = self.encode_words([whole[a:b].decode("utf-8", "replace") for a, b in zip(
             offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)])
         return (np.array([i for x in found for i in x], dtype=np.uint32),
@@ -185,8 +188,8 @@ def encode_and_decode(docs: DataFrame, model: str, text: str = "text", key: str
 
     Returns ``key``, ``n_tokens``, ``ids_crc32`` (little-endian 32-bit ids), ``round_trip`` (the
     decoded text equals the input) and, with ``with_ids``, the ``ids``. A null or empty text has
-    no tokens. The job fails if the two libraries encode anything differently. ``model`` is the
-    path of a SentencePiece model that every worker can read.
+    no tokens. Where the two libraries encode anything differently, the original's ids count and the
+    worker logs a warning. ``model`` is the path of a SentencePiece model that every worker can read.
     """
     names = [key, "n_tokens", "ids_crc32", "round_trip", *(["ids"] if with_ids else [])]
 
@@ -199,8 +202,6 @@ def encode_and_decode(docs: DataFrame, model: str, text: str = "text", key: str
                 spaced = np.insert(data, offsets[:-1][full], 0x20)
                 moved = offsets + np.concatenate([[0], np.cumsum(full)])
                 ids, cuts = encoder.encode(spaced, moved)
-                if encoder.differing:
-                    raise ValueError(f"encoded differently: {sorted(encoder.differing)[:5]}")
                 same, sums = [], []
                 flat, whole = ids.astype("<u4"), spaced.tobytes()
                 for k in range(stop - first):

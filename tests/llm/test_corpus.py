@@ -214,9 +214,12 @@ def test_revisits(spark):
             (2, "https://a.org/x?utm_source=m", 20, 304, headers('W/"1"', "none"), None),
             (3, "a.org/x", 30, 200, headers('"2"', "html"), "d2"), (4, "a.org/x", 40, 304, headers('"1"', "none"), None),
             (5, "a.org/y", 40, 304, None, None), (6, None, 40, 304, None, None), (7, "a.org/x", 50, 304, None, None)]
-    frame = spark.createDataFrame(rows, f"record_id bigint, url string, at long, status int, headers {full}, payload_digest string") \
+    frame = spark.createDataFrame(rows + rows[:2] * 2, f"record_id bigint, url string, at long, status int, headers {full}, payload_digest string") \
         .withColumn("captured_at", F.timestamp_seconds("at"))
-    found = {r.record_id: r for r in revisits.resolve_revisits(frame, bucket_seconds=15).collect()}
+    resolved = revisits.resolve_revisits(frame, bucket_seconds=15).collect()
+    found = {r.record_id: r for r in resolved}
+    assert len(found) == len(resolved)
+    assert revisits.resolve_revisits(frame.limit(0)).count() == 0
     assert {k: (r.outcome, r.original_id) for k, r in found.items()} == {
         2: ("resolved", 1), 4: ("changed", None), 5: ("no_original", None), 6: ("no_original", None), 7: ("unchecked", None)}
     assert found[2].headers == {"etag": 'W/"1"', "content-type": "html"} and found[2].payload_digest == "d1"

@@ -65,3 +65,10 @@ def test_repeated_rows_and_rows_without_id_stay_once(spark):
     assert len({r.doc_id for r in rows}) == 4 and {1, 2} <= {r.doc_id for r in rows}
     left = corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()
     assert sorted(r.text for r in left) == sorted(r.text for r in rows)
+
+
+def test_documents_stay_where_all_labels_are_equal(spark, scratch):
+    docs = frame(spark, [(k, numbered(k), "en") for k in range(20)])
+    spark.createDataFrame([(k, 0) for k in range(20)], "doc_id bigint, quality int") \
+        .write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, scratch).count() == 20
