@@ -27,9 +27,11 @@ FIRST_MADE_ID = 1 << 62
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from the table ``labels``.
 
-    Without labels every document scores alike and stays.
+    Where it learns nothing, as without labels or with a single one, all documents stay.
     """
     trees = quality.train(docs, read_table(spark, data_dir, "labels"))
+    if not len(trees.feature):
+        return docs
     scored = quality.score(docs, trees, keep=docs.columns)
     return scored.where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
 
