@@ -1,15 +1,16 @@
 """Quality rules from simple counts and from the distance to what a language looks like.
 
-A text's shares of character classes and of common words are compared with those of each
-language by Jensen-Shannon distance. Texts in capitals, lists of rare words or strewn symbols
-lie far from every language. All of it is DataFrame expressions.
+A text's shares of character classes and of common words, learned from the texts that name their
+language, are compared with those of each language by Jensen-Shannon distance. Texts in
+capitals, lists of rare words or strewn symbols lie far from every language. All of it is
+DataFrame expressions.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldflow.operators.small import collect_small
@@ -17,19 +18,29 @@ from fieldflow.session import materialize
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
-# Common words of English, German, French and Spanish.
-COMMON_WORDS = ["the", "of", "and", "to", "in", "is", "der", "die", "und", "das", "von",
-                "le", "les", "des", "et", "el", "los", "las", "por", "de", "la", "que", "en"]
+# Common words that each language adds to the histograms.
+WORDS_PER_LANGUAGE = 6
 
 
-def word_counts(docs: DataFrame, text: str = "text", key: str = "doc_id", lang: str = "lang"
-                ) -> DataFrame:
+def common_words(docs: DataFrame, text: str = "text", lang: str = "lang",
+                 per_language: int = WORDS_PER_LANGUAGE, max_languages: int = 1000) -> list[str]:
+    """The words found in most texts of each language that ``docs`` names, sorted."""
+    words = F.array_distinct(F.array_remove(F.split(F.col(text).cast("string"), WORD_BREAK), ""))
+    counts = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.explode(words).alias("word")) \
+        .groupBy("lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    best = counts.withColumn("place", place).where(F.col("place") <= per_language).select("word").distinct()
+    return sorted(row.word for row in collect_small(best, per_language * max_languages, "common words"))
+
+
+def word_counts(docs: DataFrame, common: list[str], text: str = "text", key: str = "doc_id",
+                lang: str = "lang") -> DataFrame:
     """Counts over each whole text; a null text has no words.
 
     ``n_words``, ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a
     word that equal an earlier one), ``n_repeat_words`` (words in three-word windows found at
     least twice), ``classes`` (lower case, upper case, digits, symbols, other) and ``common``
-    (each of ``COMMON_WORDS``, then all other words).
+    (each word of the list of that name, then all other words).
     """
     rows = docs.select(F.col(key), F.col(lang).alias("lang"),
                        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
@@ -42,7 +53,7 @@ def word_counts(docs: DataFrame, text: str = "text", key: str = "doc_id", lang:
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.array_join("words", "").alias("letters"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    known = [F.xxhash64(F.lit(w)) for w in COMMON_WORDS]
+    known = [F.xxhash64(F.lit(w)) for w in common]
     # Windows of three words by hash and place, so that one sort brings equal windows together.
     rows = rows.withColumn("hits", F.filter("hashes", lambda h: h.isin(known)))
     rows = rows.withColumn("sorted", F.expr(
@@ -105,11 +116,12 @@ def judge(docs: DataFrame, text: str = "text", key: str = "doc_id", lang: str =
     typical shares over all texts of a language that pass the base rules; a text without language has no
     part in them but is judged alike. With no reference at all, only the base rules count.
     """
-    rows = word_counts(docs, text, key, lang)
+    common = common_words(docs, text, lang, max_languages=max_languages)
+    rows = word_counts(docs, common, text, key, lang)
     failed = (F.col("n_words") < min_words) \
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     rows = materialize(rows.withColumn("base_failed", failed))
-    kinds, words = 5, len(COMMON_WORDS) + 1
+    kinds, words = 5, len(common) + 1
     rows = rows.select("*", chance_divergence(F.col("classes")).alias("class_excess"),
                        chance_divergence(F.col("common")).alias("word_excess")) \
         .withColumn("classes", shares(F.col("classes"), kinds)) \

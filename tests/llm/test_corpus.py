@@ -144,7 +144,7 @@ def test_windows_with_almost_equal_hashes_are_no_repeats(spark):
     text = " ".join(["a b c", *map(str, range(70_000)), "d e", last])
     frame = spark.createDataFrame([(0, text, None, last)], "doc_id bigint, text string, lang string, last string")
     assert frame.selectExpr("xxhash64(xxhash64('d'), xxhash64('e'), xxhash64(last))").first()[0] == target ^ low
-    assert rules.word_counts(frame).first().n_repeat_words == 0
+    assert rules.word_counts(frame, ["the"]).first().n_repeat_words == 0
 
 
 def test_language_of_held_out_texts(spark):
@@ -208,6 +208,21 @@ def test_sentencepiece_parity(docs, tokenizers_dir):
         assert row.ids == original.encode(TEXTS[row.doc_id] or "") and row.round_trip
 
 
+def test_lists_of_rare_words_are_told_in_any_language(spark):
+    """The common words come from the texts themselves, so a further language changes no verdict."""
+    common = {"en": ["the", "of", "and", "to", "in", "is"], "pl": ["nie", "się", "jest", "na", "to", "że"]}
+    rare = lambda: "".join(RNG.choice(list("abdeiklmnoprstuwz"), 7))
+    text = lambda words: " ".join(RNG.choice(words) if RNG.random() < 0.5 else rare() for _ in range(200))
+    rows = [(k, text(common[lang]), lang) for k, lang in enumerate(["en", "pl"] * 20)]
+    rows += [(100, text(common["en"]), None), (101, text(common["pl"]), None),
+             (102, " ".join(rare() for _ in range(200)), None), (103, text(common["pl"]).upper(), None),
+             (104, "the nie " * 20, None)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert set(rules.common_words(frame)) == {w for words in common.values() for w in words}
+    kept = {r.doc_id: r.kept for r in rules.judge(frame).collect()}
+    assert kept == {r[0]: r[0] < 102 for r in rows}
+
+
 def test_revisits(spark):
     full, headers = "map<string,string>", lambda tag, kind: {"ETag": tag, "Content-Type": kind}
     rows = [(1, "http://WWW.a.org:80/x#top", 10, 200, headers('"1"', "html"), "d1"),
