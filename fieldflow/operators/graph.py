@@ -32,6 +32,7 @@ BROADCAST_FRONTIER_BYTES = 64 * 1024 * 1024
 HUB_EDGES = 1_000_000
 MAX_BROADCAST_HUBS = 100_000
 
+
 def clean_edges(edges: DataFrame) -> DataFrame:
     """Distinct directed edges without self-loops."""
     return edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
@@ -128,7 +129,7 @@ class _Rounds:
         return self.spark.read.schema(self.schema).parquet(*[self.paths[k] for k in ks])
 
 
-class _Adjacency:
+class Adjacency:
     """Distinct edges, cached by source vertex so that no search round moves them again.
 
     The edges of a hub would all lie in one partition; they are dealt over several by a salt,
@@ -195,7 +196,7 @@ def search_rounds(edges: DataFrame, source: int, max_hops: int | None = None,
         done = [0]
     else:
         size = state.sizes[done[-1]]
-    adjacency = _Adjacency(edges)
+    adjacency = Adjacency(edges)
     try:
         while size > 0 and (max_hops is None or done[-1] < max_hops):
             k = done[-1]
@@ -267,7 +268,7 @@ def multi_source_distances(edges: DataFrame, sources: list[int],
         done = [0]
     else:
         size = state.sizes[done[-1]]
-    adjacency = _Adjacency(edges)
+    adjacency = Adjacency(edges)
     try:
         while size > 0:
             k = done[-1]
@@ -303,7 +304,7 @@ def added_edge_changes(stored: DataFrame, old_edges: DataFrame, new_edges: DataF
     all_edges = old_edges.select("src", "dst").unionByName(new_edges.select("src", "dst"))
     state.check_params({"kind": "update", "source": int(source), "edges": _fingerprint(all_edges),
                         "new": _fingerprint(new_edges)})
-    adjacency = _Adjacency(all_edges)
+    adjacency = Adjacency(all_edges)
     current = (stored.where(F.col("distance").isNotNull())
                .select("vertex", F.struct("distance", "path").alias("label"))
                .repartition("vertex").persist(StorageLevel.MEMORY_AND_DISK))

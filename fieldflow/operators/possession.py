@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldflow.functions.clock import PS_PER_MS, int_div
+from fieldflow.functions.geometry import planar_distance
 from fieldflow.operators.sequence import previous_row
 from fieldflow.operators.small import broadcast_if_small
 from fieldflow.operators.tracking import (ORDER_BUCKET_PS, WINDOW_SIZE_MS, WINDOW_SLIDE_MS,
@@ -111,7 +112,7 @@ def ball_holders(tracking: DataFrame, sensors: DataFrame, match_periods: DataFra
 
     The nearest player holds it if at most ``max_distance`` away: ``held`` tells whether anybody
     does, ``team`` and ``player`` who. Returns them with ``match``, ``period``, ``sensor_id`` (of
-    the ball), ``ts_ps`` and ``seq``. Re-sent samples count once.
+    the ball), ``ts_ps``, ``seq``, ``x`` and ``y``. Re-sent samples count once.
     """
     keys = [match, "period"]
     play = in_play_samples(with_position(tracking), match_periods)
@@ -119,7 +120,7 @@ def ball_holders(tracking: DataFrame, sensors: DataFrame, match_periods: DataFra
                         _samples_of(play, sensors, PLAYER_KINDS, keys, seq), keys, seq)
     held = F.coalesce(F.col("near_mm") <= max_distance, F.lit(False))
     return _with_player(near, sensors).select(
-        *keys, "sensor_id", "ts_ps", seq, held.alias("held"),
+        *keys, "sensor_id", "ts_ps", seq, "x", "y", held.alias("held"),
         F.when(held, F.col("team")).alias("team"), F.when(held, F.col("player")).alias("player"))
 
 
@@ -146,6 +147,25 @@ def possession_times(holders: DataFrame, match: str = "match_id", seq: str = "se
              F.sum("p.ps").alias("held_ps"))
 
 
+def ball_moves(holders: DataFrame, match: str = "match_id", seq: str = "seq") -> DataFrame:
+    """How often the ball goes from one player to another, and how far on average.
+
+    A ball moves when the next player to hold it, in the same period, is a different one, however
+    long nobody holds it in between. Returns ``match``, ``from_team``, ``from_player``, ``to_team``,
+    ``to_player``, ``moves`` and ``mean_length_mm``, the distance between the last place of the ball
+    with the one player and its first with the other.
+    """
+    held = materialize(holders.where("held"))
+    rows = previous_row(held, [match, "period", "sensor_id"], ["ts_ps", seq],
+                        ["team", "player", "x", "y"], int_div(F.col("ts_ps"), ORDER_BUCKET_PS))
+    stays = F.col("prev.team").eqNullSafe(F.col("team")) & F.col("prev.player").eqNullSafe(F.col("player"))
+    length = planar_distance(F.col("prev.x"), F.col("prev.y"), F.col("x"), F.col("y"))
+    return rows.where(F.col("prev").isNotNull() & ~stays).groupBy(
+        match, F.col("prev.team").alias("from_team"), F.col("prev.player").alias("from_player"),
+        F.col("team").alias("to_team"), F.col("player").alias("to_player")) \
+        .agg(F.count(F.lit(1)).alias("moves"), F.avg(length).alias("mean_length_mm"))
+
+
 def team_windows(holders: DataFrame, match: str = "match_id") -> DataFrame:
     """Share of held ball samples per team in windows of 5 minutes that start every minute."""
     minute = int_div(F.col("ts_ps"), PS_PER_MS * WINDOW_SLIDE_MS)

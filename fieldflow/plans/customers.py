@@ -365,7 +365,7 @@ def write_customer_table_merge(spark: SparkSession, table_root: str, lines: Data
 
 
 # Parsed ledger lines: kind of file, fields, and the first reason a line is bad.
-_LEDGER_CTE = """
+LEDGER_SQL = """
 WITH l AS (
   SELECT path, line_no, line, regexp_replace(line, '\\r$', '') AS t FROM ledger_lines),
 f AS (
@@ -402,13 +402,13 @@ so AS (
   FROM g WHERE kind = 'order' AND reason IS NULL)
 """
 
-CUSTOMER_FILE_SCAN_SQL = _LEDGER_CTE + "SELECT * FROM sc"
+CUSTOMER_FILE_SCAN_SQL = LEDGER_SQL + "SELECT * FROM sc"
 
-ORDER_FILE_SCAN_SQL = _LEDGER_CTE + "SELECT * FROM so"
+ORDER_FILE_SCAN_SQL = LEDGER_SQL + "SELECT * FROM so"
 
-LEDGER_BAD_LINES_SQL = _LEDGER_CTE + "SELECT path, line_no, line, reason FROM g WHERE reason IS NOT NULL"
+LEDGER_BAD_LINES_SQL = LEDGER_SQL + "SELECT path, line_no, line, reason FROM g WHERE reason IS NOT NULL"
 
-AVG_ORDER_PRICE_FROM_TEXT_SQL = _LEDGER_CTE + """
+AVG_ORDER_PRICE_FROM_TEXT_SQL = LEDGER_SQL + """
 SELECT c.custkey, c.name, c.address, o.avg_price
 FROM sc c
 JOIN (SELECT custkey, avg(price) AS avg_price FROM so
@@ -417,11 +417,11 @@ JOIN (SELECT custkey, avg(price) AS avg_price FROM so
 WHERE c.acctbal > 1000
 """
 
-CUSTOMERS_WITHOUT_ORDERS_FROM_TEXT_SQL = _LEDGER_CTE + """
+CUSTOMERS_WITHOUT_ORDERS_FROM_TEXT_SQL = LEDGER_SQL + """
 SELECT custkey, name FROM sc WHERE NOT EXISTS (SELECT 1 FROM so WHERE so.custkey = sc.custkey)
 """
 
-CUSTOMER_TABLE_MERGE_SQL = _LEDGER_CTE + """,
+CUSTOMER_TABLE_MERGE_SQL = LEDGER_SQL + """,
 w AS (SELECT * FROM sc QUALIFY row_number() OVER (PARTITION BY custkey
                                                   ORDER BY path DESC, line_no DESC) = 1)
 SELECT custkey, name, address, nationkey, phone, acctbal, mktsegment, comment FROM buyers

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldflow.functions.paths import compact_line, padded_line
-from fieldflow.operators import components, graph, neighbourhoods
+from fieldflow.operators import components, graph, influence, neighbourhoods
 from fieldflow.sources.edges import edge_quarantine, scan_edges
 from fieldflow.session import scratch_folder
 from fieldflow.sources.keyed import KeyedTable
@@ -152,6 +152,11 @@ def collaborator_suggestions(spark: SparkSession, data_dir: str, k: int = 10) ->
     return neighbourhoods.suggestions(_links(spark, data_dir), k)
 
 
+def influence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors ranked by influence: linked to by others who are influential themselves."""
+    return influence.influence(_links(spark, data_dir))
+
+
 def harmonic_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many others every vertex reaches, and how closely, estimated within a few percent."""
     return neighbourhoods.harmonic_closeness(_links(spark, data_dir))

@@ -28,7 +28,7 @@ def ball_possession(spark: SparkSession, data_dir: str,
 
 
 # In-play samples, each sensor's position by time, and the nearest player for events ``ev``.
-_PLAY_SQL = """
+PLAY_SQL = """
 play AS (
   SELECT DISTINCT t.match_id, p.period, t.sensor_id, t.ts_ps, t.seq, t.x::BIGINT AS x, t.y::BIGINT AS y
   FROM league_tracking t JOIN match_periods p ON t.ts_ps >= p.start_ps AND t.ts_ps < p.end_ps
@@ -49,18 +49,29 @@ near AS (
                              ORDER BY d2 NULLS LAST, near_id) = 1)
 """
 
-_HELD_SQL = f"""
-WITH {_PLAY_SQL},
+# Every ball sample in play with its holder, and the moves of the ball between players.
+HELD_SQL = f"""
+{PLAY_SQL},
 ev AS (SELECT * FROM play WHERE sensor_id IN (SELECT sensor_id FROM sensors WHERE kind = 'ball')),
 {_NEAREST_SQL},
 held AS (
-  SELECT n.match_id, n.period, n.sensor_id, n.ts_ps, n.seq, coalesce(n.d2 <= 1000 * 1000, false) AS held,
+  SELECT n.match_id, n.period, n.sensor_id, n.ts_ps, n.seq, n.x, n.y, coalesce(n.d2 <= 1000 * 1000, false) AS held,
          CASE WHEN n.d2 <= 1000 * 1000 THEN s.team END AS team,
          CASE WHEN n.d2 <= 1000 * 1000 THEN s.player END AS player
   FROM near n LEFT JOIN sensors s ON s.sensor_id = n.near_id)
 """
 
-BALL_POSSESSION_SQL = _HELD_SQL + """
+MOVES_SQL = """
+moved AS (
+  SELECT match_id, b.team AS from_team, b.player AS from_player, team AS to_team, player AS to_player,
+         sqrt((x - b.x) ** 2 + (y - b.y) ** 2) AS mm
+  FROM (SELECT *, lag({'team': team, 'player': player, 'x': x, 'y': y}) OVER (
+                    PARTITION BY match_id, period, sensor_id ORDER BY ts_ps, seq) AS b
+        FROM held WHERE held)
+  WHERE b IS NOT NULL AND (b.team IS DISTINCT FROM team OR b.player IS DISTINCT FROM player))
+"""
+
+BALL_POSSESSION_SQL = f"WITH {HELD_SQL}" + """
 SELECT match_id, team, player, count(*) AS samples,
        count(*) FILTER (WHERE NOT coalesce(b_held AND b_team IS NOT DISTINCT FROM team
                                            AND b_player IS NOT DISTINCT FROM player, false)) AS touches,
@@ -72,13 +83,28 @@ WHERE held GROUP BY match_id, team, player
 """
 
 
+def pass_network(spark: SparkSession, data_dir: str,
+                 max_distance: float = possession.MAX_HOLD_MM) -> DataFrame:
+    """Who plays the ball to whom, how often and how far, per match.
+
+    Moves within a team are passes, those to another team lost balls.
+    """
+    return possession.ball_moves(_holders(spark, data_dir, max_distance))
+
+
+PASS_NETWORK_SQL = f"WITH {HELD_SQL}, {MOVES_SQL}" + """
+SELECT match_id, from_team, from_player, to_team, to_player, count(*) AS moves, avg(mm) AS mean_length_mm
+FROM moved GROUP BY ALL
+"""
+
+
 def team_possession(spark: SparkSession, data_dir: str,
                     max_distance: float = possession.MAX_HOLD_MM) -> DataFrame:
     """Each team's share of held ball samples in sliding windows, per match."""
     return possession.team_windows(_holders(spark, data_dir, max_distance))
 
 
-TEAM_POSSESSION_SQL = _HELD_SQL + """
+TEAM_POSSESSION_SQL = f"WITH {HELD_SQL}" + """
 SELECT match_id, window_start_ms, team, count(*) AS samples,
        count(*) / sum(count(*)) OVER (PARTITION BY match_id, window_start_ms) AS share
 FROM (SELECT match_id, team, (ts_ps // 60000000000000 - unnest(range(5))) * 60000 AS window_start_ms
@@ -101,7 +127,7 @@ def averted_goal_defenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AVERTED_GOAL_DEFENDERS_SQL = BALL_SAMPLES_TEMPLATE.format(prelude="", source="league_tracking") \
     + BALL_EXITS_TEMPLATE + f""",
-{_PLAY_SQL},
+{PLAY_SQL},
 ev AS (
   SELECT e.match_id, p.period, e.zone, e.sensor_id, e.ts_ps, e.seq, p.x, p.y,
          row_number() OVER (PARTITION BY e.match_id, e.zone ORDER BY e.ts_ps, e.sensor_id, e.seq) AS place
@@ -132,7 +158,7 @@ def possession_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POSSESSION_ZONES_SQL = f"""
-WITH {_PLAY_SQL},
+WITH {PLAY_SQL},
 b AS (SELECT *, lead(ts_ps) OVER (PARTITION BY match_id, period, sensor_id ORDER BY ts_ps, seq) - ts_ps AS ps,
              CASE WHEN y <= -33968 OR y >= 33940 THEN NULL WHEN y < -11332 THEN 'low'
                   WHEN y < 11304 THEN 'middle' ELSE 'high' END AS zone

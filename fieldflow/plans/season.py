@@ -82,8 +82,9 @@ def player_season_table(spark: SparkSession, data_dir: str, store_dir: str | Non
     return season_table(spark, store_dir)
 
 
-PLAYER_SEASON_TABLE_SQL = """
-WITH f AS (SELECT path, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM league_lines),
+# Good samples of the raw recordings, and the distance of every player in every match.
+PLAYER_DISTANCES_SQL = """
+f AS (SELECT path, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM league_lines),
 t AS (SELECT path, line_no, list_transform(f, lambda v: try_cast(trim(v) AS BIGINT)) AS v FROM f
       WHERE len(f) = 13),
 s AS (SELECT path, line_no, v[1] AS sensor_id, v[2] AS ts_ps, v[3] AS x, v[4] AS y FROM t
@@ -95,6 +96,9 @@ d AS (SELECT s.path, s.sensor_id, p.period,
 m AS (SELECT path, sensor_id, coalesce(sum(step), 0) AS mm FROM d GROUP BY ALL),
 r AS (SELECT path, team, player, avg(mm) AS mm FROM m JOIN sensors USING (sensor_id)
       WHERE kind IN ('player', 'goalkeeper') GROUP BY ALL)
+"""
+
+PLAYER_SEASON_TABLE_SQL = f"WITH {PLAYER_DISTANCES_SQL}" + """
 SELECT team, player, count(*) AS matches, sum(mm) AS distance_mm,
        first(path ORDER BY mm DESC, path) AS best_path, max(mm) AS best_distance_mm,
        rank() OVER (ORDER BY sum(mm) DESC) AS place

@@ -11,6 +11,7 @@ from tests.test_scans import _folders
 MINUTE = 60 * 10 ** 12
 CASES = [
     (P.ball_possession, P.BALL_POSSESSION_SQL),
+    (P.pass_network, P.PASS_NETWORK_SQL),
     (P.team_possession, P.TEAM_POSSESSION_SQL),
     (P.averted_goal_defenders, P.AVERTED_GOAL_DEFENDERS_SQL),
     (P.possession_zones, P.POSSESSION_ZONES_SQL),
