@@ -12,8 +12,8 @@ What keeps the work in proportion to the input:
   order they share some of their first ones: k of the first ``n - ceil(t * n) + k``. Only these
   are exchanged, and only documents and groups that share enough go on. Shingles known to be frequent come last in that order,
   so that a line found everywhere brings nobody together;
-* a large group is compared in blocks of bounded size, and a block reports a spanning forest
-  of its links, never all pairs.
+* a large group is compared in blocks of bounded size, where copies linked to the most typical
+  member aren't compared with each other. A block reports a spanning forest of its links.
 """
 
 from __future__ import annotations
@@ -104,22 +104,61 @@ def _head_size(n: int, percent: int) -> int:
     return min(n, n - int(_least_overlap(n, percent)) + n // 20 + 1)
 
 
+class TokenMatrix:
+    """The union of some sets' shingles, and which of the sets hold each of them."""
+
+    def __init__(self, sets: list[np.ndarray], members: np.ndarray):
+        self.members = members
+        self.sizes = np.array([len(sets[m]) for m in members], dtype=np.int64)
+        tokens = np.concatenate([np.zeros(0, np.uint64), *(sets[m] for m in members)])
+        order = np.argsort(tokens, kind="stable")
+        self.owners = np.repeat(np.arange(len(members)), self.sizes)[order]
+        self.union, self.firsts = np.unique(tokens[order], return_index=True)
+        self.counts = np.diff(np.append(self.firsts, len(tokens)))
+
+    def most_typical(self) -> int:
+        """The member whose shingles are found in most others on average: the likely original."""
+        spread = np.bincount(self.owners, weights=np.repeat(self.counts, self.counts), minlength=len(self.members))
+        return int(self.members[np.argmax(spread / self.sizes)])
+
+    def similar_to(self, one: np.ndarray, percent: int) -> np.ndarray:
+        """Members whose similarity with the set ``one`` reaches ``percent``.
+
+        They are opened only if the overlap with the union allows it.
+        """
+        at = np.searchsorted(self.union, one)
+        at[at == len(self.union)] = 0
+        at = at[self.union[at] == one]
+        if len(at) < _least_overlap(len(one), percent):
+            return self.members[:0]
+        counts = self.counts[at]
+        places = np.repeat(self.firsts[at] - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
+        shared = np.bincount(self.owners[places + np.arange(len(places))], minlength=len(self.members))
+        return self.members[100 * shared >= percent * (len(one) + self.sizes - shared)]
+
+
+def _like_one(sets: list[np.ndarray], one: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets have a similarity of at least ``percent`` with the set ``one``."""
+    shared = np.array([len(s) - np.count_nonzero(one[np.minimum(np.searchsorted(one, s), len(one) - 1)] != s)
+                       for s in sets])
+    return 100 * shared >= percent * (np.array([len(s) for s in sets]) + len(one) - shared)
+
+
 def compare_block(sets: list[np.ndarray], is_member: np.ndarray, asks: np.ndarray,
                   ids: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between the sets that ask and the members of a group's block.
 
-    A member may ask, too. Only sets whose overlap with the union of the members can reach the threshold are
-    compared with each member. Returns a spanning forest of the links found.
+    A member may ask, too. All sets are held against the most typical member first. Those linked to
+    it are in one component already, so they are compared only with members that aren't; that keeps
+    the work for many copies of one text in proportion to their number. Returns a spanning
+    forest of the links found.
     """
-    members = np.flatnonzero(is_member)
-    sizes = np.array([len(s) for s in sets])
-    tokens = np.concatenate([sets[m] for m in members])
-    owners = np.repeat(np.arange(len(members)), sizes[members])
-    order = np.argsort(tokens, kind="stable")
-    owners = owners[order]
-    union, firsts = np.unique(tokens[order], return_index=True)
-    lasts = np.append(firsts[1:], len(tokens))
+    everyone = TokenMatrix(sets, np.flatnonzero(is_member))
+    first = everyone.most_typical()
+    joined = _like_one(sets, sets[first], percent)
+    others = TokenMatrix(sets, everyone.members[~joined[everyone.members]])
     roots = np.arange(len(sets))
+    roots[joined] = first
 
     def root(k: int) -> int:
         while roots[k] != k:
@@ -127,18 +166,12 @@ def compare_block(sets: list[np.ndarray], is_member: np.ndarray, asks: np.ndarra
             k = roots[k]
         return k
 
-    links = []
+    links = [(int(ids[first]), int(ids[k])) for k in np.flatnonzero(joined) if k != first]
     for q in np.flatnonzero(asks).tolist():
-        at = np.searchsorted(union, sets[q])
-        at[at == len(union)] = 0
-        at = at[union[at] == sets[q]]
-        if len(at) < _least_overlap(sizes[q:q + 1], percent)[0]:
+        matrix = others if joined[q] else everyone
+        if not len(matrix.members):
             continue
-        lengths = lasts[at] - firsts[at]
-        places = np.repeat(firsts[at] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
-        shared = np.bincount(owners[places + np.arange(len(places))], minlength=len(members))
-        close = members[100 * shared >= percent * (sizes[q] + sizes[members] - shared)]
-        for m in close.tolist():
+        for m in matrix.similar_to(sets[q], percent).tolist():
             a, b = root(q), root(m)
             if a != b:
                 roots[max(a, b)] = min(a, b)

@@ -59,6 +59,49 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert {tuple(r) for r in jaccard.similar_components(docs).collect()} == whole
 
 
+def near_copies(n, seed=0):
+    """Copies of one set with some changes each, and a few of another set."""
+    rng = np.random.default_rng(seed)
+    base = np.arange(1000, dtype=np.uint64)
+    sets = []
+    for k in range(n):
+        own = (base + 5000 * (k % 20 == 3)).copy()
+        own[rng.choice(1000, rng.integers(0, 130), replace=False)] = rng.integers(10 ** 6, 10 ** 12, 1)[0] + k
+        sets.append(np.unique(own))
+    return sets
+
+
+def test_blocks_find_all_links():
+    for seed in range(20):
+        sets = near_copies(40, seed)
+        rng = np.random.default_rng(seed)
+        member = rng.random(40) < 0.6
+        member[0] = True
+        asks = ~member if seed % 2 else np.ones(40, bool)
+        near = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+        wanted = [(q, m) for q in range(40) for m in range(40) if asks[q] and member[m] and near(sets[q], sets[m])]
+        found = jaccard.compare_block(sets, member, asks, np.arange(40), 80)
+        assert all(near(sets[a], sets[b]) for a, b in found) and len(found) < 40
+        group = {k: {k} for k in range(40)}
+        for a, b in found:
+            both = group[a] | group[b]
+            group.update(dict.fromkeys(both, both))
+        assert all(m in group[q] for q, m in wanted)
+
+
+def test_copies_are_compared_in_proportion(monkeypatch):
+    compared = []
+    plain = jaccard.TokenMatrix.similar_to
+    monkeypatch.setattr(jaccard.TokenMatrix, "similar_to",
+                        lambda self, one, percent: compared.append(len(self.members)) or plain(self, one, percent))
+    for n in (200, 400):
+        sets = [s for s in near_copies(2 * n) if s[0] < 1000 and s[-200] < 1000][:n]
+        every = np.ones(len(sets), bool)
+        assert len(jaccard.compare_block(sets, every, every, np.arange(len(sets)), 80)) == len(sets) - 1
+        assert sum(compared) <= 2 * n
+        compared.clear()
+
+
 @pytest.mark.parametrize("shard_bytes", [2_000_000, 700])
 def test_repeated_passages(spark, docs, monkeypatch, shard_bytes):
     monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
