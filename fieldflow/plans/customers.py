@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldflow.operators import relational as rel
+from fieldflow.operators.forecast import expected_orders
 from fieldflow.sources import ledger
 from fieldflow.sources.sinks import (key_value_line, write_csv_report, write_table,
                                      write_table_version, write_text_lines)
@@ -312,6 +313,11 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.retention(_buyers(spark, data_dir), _purchases(spark, data_dir))
 
 
+def order_forecast(spark: SparkSession, data_dir: str, cutoff: str = "1997-07-01") -> DataFrame:
+    """Expected number of orders of every customer in the 12 months from ``cutoff`` on."""
+    return expected_orders(_buyers(spark, data_dir), _purchases(spark, data_dir), cutoff)
+
+
 def avg_order_price_from_text(spark: SparkSession, data_dir: str,
                               min_balance: float = rel.DEFAULT_MIN_BALANCE,
                               after: str = rel.DEFAULT_AFTER) -> DataFrame:
