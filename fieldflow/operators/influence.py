@@ -67,4 +67,4 @@ def with_place(rows: DataFrame, score: str) -> DataFrame:
     places = counts.withColumn("_above", F.coalesce(F.sum("_n").over(within), F.lit(0))) \
         .join(F.broadcast(ranges), "_range") \
         .select(score, (F.col("_above") + F.col("_before") + 1).alias("place"))
-    return rows.join(places, score)
+    return rows.join(places, score).select(*rows.columns, "place")
