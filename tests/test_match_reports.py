@@ -17,6 +17,8 @@ def test_matches_sql(spark):
 def test_files_delivered_again(spark, sf0001, scratch):
     lines = duckdb.sql(f"select path, line from '{sf0001}/league_lines.parquet' order by path, line_no").fetchall()
     paths = sorted({path for path, _ in lines})[:2]
+    # A line made up for the test that can't be read.
+    lines.append((paths[0], "4,broken"))
     files = []
     for k, path in enumerate(paths):
         files.append(f"{scratch}/match{k}.csv")
@@ -29,6 +31,7 @@ def test_files_delivered_again(spark, sf0001, scratch):
              for r in match_reports.match_reports(spark, store).collect()]
     expected = [r for r in duckdb_rows(sf0001, match_reports.MATCH_REPORT_SQL) if r[0] in paths]
     assert_same_rows(found, expected)
-    assert KeyedTable(spark, f"{store}/quarantine", ["path", "line_no"]).read().count() >= 0
+    bad = KeyedTable(spark, f"{store}/quarantine", ["path", "line_no"]).read().collect()
+    assert [r.line for r in bad].count("4,broken") == 1 and len({(r.path, r.line_no) for r in bad}) == len(bad)
     match_reports.write_match_reports(spark, store, f"{scratch}/report")
     assert spark.read.csv(f"{scratch}/report/v*").count() == len(expected)
