@@ -47,7 +47,8 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         starts, ends, docs = word_spans(data, offsets, SPACE)
         hashes = span_hashes(data, starts, ends)
         cuts = np.searchsorted(docs, np.arange(stop - first + 1))
-        grams = hashes[:max(len(hashes) - words + 1, 0)]
+        # Each word is mixed in before the next one, the first too, so that their order counts.
+        grams = mix(hashes[:max(len(hashes) - words + 1, 0)])
         for k in range(1, words):
             grams = mix(grams ^ hashes[k:k + len(grams)])
         for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
@@ -55,7 +56,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 found = np.sort(grams[lo:hi - words + 1])
                 yield found[np.concatenate([[True], found[1:] != found[:-1]])]
             else:
-                short = hashes[lo:lo + 1].copy()
+                short = mix(hashes[lo:lo + 1])
                 for k in range(lo + 1, hi):
                     short = mix(short ^ hashes[k])
                 yield short if hi > lo else hashes[:0]

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,13 @@ def test_similar_components(spark, docs):
     assert jaccard.similar_components(empty(spark)).count() == 0
 
 
+def test_order_of_words_counts():
+    texts = ["a b c d e", "b a c d e", "a a c d e", "b b c d e", "a b", "b a", "a a", "a", "a b a b a c b a a b a c b b a b a"]
+    found = [s.tolist() for s in jaccard.shingle_sets(pa.array(texts), 5)]
+    assert [len(s) for s in found] == [len(shingles(t)) for t in texts]
+    assert len({s[0] for s in found[:8]}) == 8
+
+
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     whole = {tuple(r) for r in jaccard.similar_components(docs).collect()}
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 150)
