@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldflow.llm.suffixes import permuted_common_prefixes, suffix_array
-from fieldflow.llm.texts import byte_blocks, mix
+from fieldflow.llm.texts import BLOCK_BYTES, byte_blocks, mix
 from fieldflow.session import materialize
 
 ANCHOR = 48
@@ -58,7 +58,7 @@ def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.n
     windows = len(data) - length + 1
     if windows <= 0:
         return {}
-    up, down = _powers(max(len(data), 1 << 21))
+    up, down = _powers(max(len(data), BLOCK_BYTES))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
     hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[:len(data) - ANCHOR + 1])

@@ -11,7 +11,7 @@ import pyarrow as pa
 SPACES = b" \t\n\x0b\x0c\r"
 
 # Bytes of text worked on at once. A longer document still forms one block, alone.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 # Masks that keep the first 0 to 8 bytes of a little-endian number.
 KEEP_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
