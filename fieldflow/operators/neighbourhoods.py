@@ -15,6 +15,8 @@ from fieldflow.session import materialize
 SKETCH_BITS = 12
 # Vertices with more neighbours are hubs, whose pairs of neighbours are never listed.
 HUB_NEIGHBOURS = 10_000
+# Pairs of neighbours that one task lists, about.
+PAIRS_PER_TASK = 500_000
 
 
 def harmonic_closeness(edges: DataFrame) -> DataFrame:
@@ -67,10 +69,7 @@ def suggestions(edges: DataFrame, k: int = 10, hub_neighbours: int | None = None
     circles = materialize(links.join(hubs, "dst", "left_semi").groupBy("src").agg(
         F.array_sort(F.collect_list("dst")).alias("hubs")).join(degrees, "src"))
 
-    via = links.join(hubs.withColumnRenamed("dst", "src"), "src", "left_anti")
-    pairs = via.select("src", F.col("dst").alias("vertex")).join(
-        via.select("src", F.col("dst").alias("suggestion")), "src") \
-        .where(F.col("vertex") != F.col("suggestion")) \
+    pairs = _neighbour_pairs(links, degrees.where(F.col("degree") <= limit)) \
         .groupBy("vertex", "suggestion").agg(F.count(F.lit(1)).alias("common"))
     if not circles.isEmpty():
         of = lambda name: circles.select(F.col("src").alias(name), F.col("hubs").alias(f"{name}_hubs"))
@@ -86,6 +85,23 @@ def suggestions(edges: DataFrame, k: int = 10, hub_neighbours: int | None = None
         .select("vertex", "suggestion", "common", "place")
 
 
+def _neighbour_pairs(links: DataFrame, degrees: DataFrame) -> DataFrame:
+    """All pairs ``(vertex, suggestion)`` of different neighbours of each vertex in ``degrees``.
+
+    The pairs are far more than the edges they come from, so tasks are sized by them: a vertex with
+    many is cut into parts, each some of its neighbours against all.
+    """
+    squares = F.col("degree") * F.col("degree")
+    total = degrees.agg(F.sum(squares)).first()[0] or 0
+    tasks = int(total // PAIRS_PER_TASK) + 1
+    via = links.join(degrees.select("src", F.ceil(squares / PAIRS_PER_TASK).alias("parts")), "src")
+    some = via.select("src", F.pmod(F.xxhash64("dst"), "parts").alias("part"), F.col("dst").alias("vertex"))
+    every = via.select("src", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
+                       F.col("dst").alias("suggestion"))
+    return some.repartition(tasks, "src", "part").join(every.repartition(tasks, "src", "part"), ["src", "part"]) \
+        .where(F.col("vertex") != F.col("suggestion")).select("vertex", "suggestion")
+
+
 def _through_hubs(circles: DataFrame, k: int) -> DataFrame:
     """Vertices that share hubs, as many of the smallest ids as could be among the ``k`` best."""
     first, last, n = circles.agg(F.min("src"), F.max("src"), F.count("src")).first()

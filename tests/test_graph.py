@@ -3,6 +3,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from fieldflow.functions.paths import compact_line, padded_line
 from fieldflow.operators import components, graph, neighbourhoods
@@ -293,3 +294,12 @@ def test_closeness(spark, sf001):
             closeness += len(frontier) / hops
         assert abs(r["reachable"] - len(seen) + 1) <= 0.1 * (len(seen) - 1)
         assert abs(r["closeness"] - closeness) <= 0.1 * closeness + 1e-12
+
+
+def test_pairs_of_a_busy_vertex_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "PAIRS_PER_TASK", 100)
+    star = edges_df(spark, [(0, k) for k in range(1, 61)])
+    degrees = star.groupBy("src").count().withColumnRenamed("count", "degree")
+    pairs = neighbourhoods._neighbour_pairs(star, degrees)
+    tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == pairs.distinct().count() == 60 * 59 and max(tasks) < 60 * 59 / 3
