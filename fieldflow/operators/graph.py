@@ -26,8 +26,9 @@ from fieldflow.session import materialize, scratch_folder
 from fieldflow.sources.logs import append_entry, read_entries
 
 # Frontiers up to this estimated size are broadcast to the edge scan; larger ones
-# are joined with a shuffle of the frontier only (the edges are kept partitioned).
-BROADCAST_FRONTIER_BYTES = 64 * 1024 * 1024
+# are joined with a shuffle of the frontier only (the edges are kept partitioned). Every
+# broadcast passes through the driver, once a round, and a search may take a hundred rounds.
+BROADCAST_FRONTIER_BYTES = 4 * 1024 * 1024
 # Edges of one vertex that are kept together; a vertex with more is a hub.
 HUB_EDGES = 1_000_000
 MAX_BROADCAST_HUBS = 100_000
@@ -157,7 +158,7 @@ class Adjacency:
         spread = frontier.join(self.hubs.withColumnRenamed("src", "vertex"), "vertex", "left").withColumn(
             "salt", F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1))).drop("salts") \
             .withColumnRenamed("vertex", "src")
-        return spread.join(self.edges, ["src", "salt"]).withColumnRenamed("src", "vertex").drop("salt")
+        return spread.hint("merge").join(self.edges, ["src", "salt"]).withColumnRenamed("src", "vertex").drop("salt")
 
     def unpersist(self) -> None:
         self.edges.unpersist()

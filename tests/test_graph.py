@@ -303,3 +303,16 @@ def test_pairs_of_a_busy_vertex_are_dealt_out(spark, monkeypatch):
     pairs = neighbourhoods._neighbour_pairs(star, degrees)
     tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == pairs.distinct().count() == 60 * 59 and max(tasks) < 60 * 59 / 3
+
+
+def test_only_small_frontiers_pass_through_the_driver(spark, capsys):
+    links = graph.Adjacency(edges_df(spark, [(1, 2), (2, 3)]))
+    frontier = spark.createDataFrame([(1,)], "vertex bigint")
+
+    def sorted_join(size):
+        links.follow(frontier, size, 1).explain()
+        return "SortMergeJoin" in capsys.readouterr().out
+
+    # A hundred rounds of the larger size would send 1,000 MB.
+    assert not sorted_join(100_000) and sorted_join(10_000_000)
+    links.unpersist()
