@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from fieldflow.functions.clock import int_div
 from fieldflow.operators.graph import both_directions, clean_edges, vertices_of
 from fieldflow.operators.sequence import number_rows
-from fieldflow.session import materialize
+from fieldflow.session import RoundTable, materialize
 
 # Registers of a sketch, as a power of two. 2**12 give a standard error of 1.6 %, so that 10 %
 # lie six standard errors away.
 SKETCH_BITS = 12
+# Vertices to which distances are measured, and the standard error up to which they suffice.
+TARGETS = 2048
+MAX_ERROR = 0.02
 # Vertices with more neighbours are hubs, whose pairs of neighbours are never listed.
 HUB_NEIGHBOURS = 10_000
 # Pairs of neighbours that one task lists, about.
@@ -23,14 +26,73 @@ def harmonic_closeness(edges: DataFrame) -> DataFrame:
     """How many others every vertex reaches along directed edges, and how closely.
 
     Returns ``vertex``, ``reachable`` and ``closeness``, the sum of 1 / distance over the vertices
-    reached. Each vertex holds a sketch of the distinct vertices within so many hops. Every round
-    merges the sketches of its out-neighbours into it, so one pass over the edges serves all
-    vertices as starts; only neighbours that still grow are read. Sketches of up to some hundred
-    vertices are exact; larger ones give estimates with a standard error of 1.6 %.
+    reached. Distances to ``TARGETS`` vertices drawn at random tell both for vertices that reach a
+    large part of the graph; a graph with no more vertices is measured exactly. Vertices that reach
+    too few of the targets are measured apart by sketches of all that they reach.
     """
     links = materialize(clean_edges(edges))
+    vertices = materialize(vertices_of(edges))
+    drawn = _closeness_to_targets(links, vertices)
+    # Whatever a vertex leads to reaches no more targets than itself, so this part is complete.
+    most = drawn.where(F.col("error") > MAX_ERROR).agg(F.max("hits")).first()[0]
+    if most is None:
+        return drawn.select("vertex", "reachable", "closeness")
+    rest = materialize(drawn.where(F.col("hits") <= most).select("vertex"))
+    inner = materialize(links.join(rest.withColumnRenamed("vertex", "src"), "src", "left_semi"))
+    return drawn.where(F.col("hits") > most).select("vertex", "reachable", "closeness") \
+        .unionByName(_closeness_by_sketches(inner, rest))
+
+
+def _closeness_to_targets(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Estimates from the distances to some vertices, with their standard ``error`` as a part of 1.
+
+    Each vertex holds one bit per target, set once it is within so many hops; every round adds the
+    bits of its out-neighbours. ``hits`` is the number of targets reached, itself included.
+    """
+    total = vertices.count()
+    targets = min(total, TARGETS)
+    by_chance = [F.xxhash64("vertex"), F.col("vertex")]
+    chosen = vertices.orderBy(*by_chance).limit(TARGETS) \
+        .select("vertex", (F.row_number().over(Window.orderBy(*by_chance)) - 1).alias("bit"))
+    words = [f"w{k}" for k in range(TARGETS // 64)]
+    own = [F.when(F.floor(F.col("bit") / 64) == k, F.expr("shiftleft(1L, bit % 64)")).otherwise(F.lit(0).cast("bigint"))
+           .alias(w) for k, w in enumerate(words)]
+    rounds = RoundTable(links.sparkSession)
+    is_target = F.col("bit").isNotNull().cast("bigint")
+    state = rounds.put(vertices.join(F.broadcast(chosen), "vertex", "left").select(
+        "vertex", *own, is_target.alias("own"), is_target.alias("hits"), F.lit(0.0).alias("near"),
+        F.lit(0.0).alias("squares"), is_target.cast("boolean").alias("grown")))
+    hops = 0
+    while not state.where("grown").isEmpty():
+        hops += 1
+        offers = links.join(state.where("grown").select(F.col("vertex").alias("dst"), *words), "dst") \
+            .select(F.col("src").alias("vertex"), *words)
+        new = sum((F.bit_count(w) for w in words), F.lit(0)) - F.col("hits")
+        state = rounds.put(
+            state.drop("grown").unionByName(offers, allowMissingColumns=True).groupBy("vertex")
+            .agg(*[F.bit_or(w).alias(w) for w in words], *[F.max(c).alias(c) for c in ("own", "hits", "near", "squares")])
+            .withColumn("new", new).select(
+                "vertex", *words, "own", (F.col("hits") + F.col("new")).alias("hits"),
+                (F.col("near") + F.col("new") / hops).alias("near"),
+                (F.col("squares") + F.col("new") / hops ** 2).alias("squares"), (F.col("new") > 0).alias("grown")))
+    others = F.col("hits") - F.col("own")
+    scale = F.lit(total - 1) / F.greatest(F.lit(targets) - F.col("own"), F.lit(1))
+    spread = F.when(others > 0, F.greatest(1 / others, F.col("squares") / F.col("near") ** 2) - 1 / max(targets, 1)) \
+        .otherwise(1.0)
+    return state.select("vertex", "hits", (others * scale).alias("reachable"), (F.col("near") * scale).alias("closeness"),
+                        F.sqrt(F.greatest(spread, F.lit(0.0)) * (1 - targets / max(total, 1))).alias("error"))
+
+
+def _closeness_by_sketches(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Estimates from a sketch of the distinct vertices within so many hops of each vertex.
+
+    Every round merges the sketches of its out-neighbours into it; only neighbours that still grow
+    are read. Sketches of up to some hundred vertices are exact; larger ones give estimates with a
+    standard error of 1.6 %.
+    """
     own = F.hll_sketch_agg("vertex", SKETCH_BITS)
-    state = materialize(vertices_of(edges).groupBy("vertex").agg(own.alias("sketch")).select(
+    rounds = RoundTable(links.sparkSession)
+    state = rounds.put(vertices.groupBy("vertex").agg(own.alias("sketch")).select(
         "vertex", "sketch", F.lit(1).cast("bigint").alias("n"), F.lit(0.0).alias("closeness"),
         F.lit(True).alias("grown")))
     hops = 0
@@ -43,7 +105,7 @@ def harmonic_closeness(edges: DataFrame) -> DataFrame:
             F.col("offer").isNull(), F.col("sketch")).otherwise(F.hll_union("sketch", "offer")))
         now = F.when(F.col("offer").isNull(), F.col("n")).otherwise(
             F.greatest("n", F.hll_sketch_estimate("sketch")))
-        state = materialize(merged.withColumn("now", now).select(
+        state = rounds.put(merged.withColumn("now", now).select(
             "vertex", "sketch", F.col("now").alias("n"),
             (F.col("closeness") + (F.col("now") - F.col("n")) / hops).alias("closeness"),
             (F.col("now") > F.col("n")).alias("grown")))

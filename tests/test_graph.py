@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldflow.functions.paths import compact_line, padded_line
 from fieldflow.operators import components, graph, neighbourhoods
 from fieldflow.plans import graphs
+from fieldflow.session import RoundTable
 from fieldflow.sources.edges import edge_quarantine, scan_edges
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
@@ -296,6 +297,33 @@ def test_closeness(spark, sf001):
         assert abs(r["closeness"] - closeness) <= 0.1 * closeness + 1e-12
 
 
+def test_closeness_estimates(spark, sf001, monkeypatch):
+    """Estimates from a part of the vertices, and sketches for those that reach few, match exact values."""
+    edges = edges_df(spark, _links_of(sf001) + [(-k, -k - 1) for k in range(1, 9)])
+    exact = {r["vertex"]: r for r in neighbourhoods.harmonic_closeness(edges).collect()}
+    monkeypatch.setattr(neighbourhoods, "TARGETS", 1024)
+    sketched, plain = [], neighbourhoods._closeness_by_sketches
+    monkeypatch.setattr(neighbourhoods, "_closeness_by_sketches",
+                        lambda links, rest: sketched.append(rest.count()) or plain(links, rest))
+    found = neighbourhoods.harmonic_closeness(edges).collect()
+    assert 8 < sketched[0] < len(exact) / 2 and len(found) == len(exact)
+    for r in found:
+        for name in ("reachable", "closeness"):
+            assert abs(r[name] - exact[r["vertex"]][name]) <= 0.1 * exact[r["vertex"]][name]
+
+
+def test_rounds_do_not_pile_up(spark):
+    rounds = RoundTable(spark)
+    size = lambda: sum(os.path.getsize(os.path.join(top, f)) for folder in rounds.folders
+                       for top, _, names in os.walk(folder.removeprefix("file:")) for f in names)
+    table = rounds.put(spark.range(50_000).selectExpr("id", "0 as round"))
+    first = size()
+    for k in range(1, 6):
+        table = rounds.put(table.selectExpr("id", "round + 1 as round").distinct())
+        assert {(r[0], r[1]) for r in table.groupBy("round").count().collect()} == {(k, 50_000)}
+    assert 0 < size() < 4 * first
+
+
 def test_pairs_of_a_busy_vertex_are_dealt_out(spark, monkeypatch):
     monkeypatch.setattr(neighbourhoods, "PAIRS_PER_TASK", 100)
     star = edges_df(spark, [(0, k) for k in range(1, 61)])
