@@ -20,19 +20,51 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 # Common words that each language adds to the histograms.
 WORDS_PER_LANGUAGE = 6
+# The share of the texts that tells which words are likely to be common, and how many such words of
+# each language are counted one by one. All others are counted in so many groups.
+LIKELY_SHARE = 1 / 64
+LIKELY_WORDS = 200
+WORD_GROUPS = 16_384
 
 
 def common_words(docs: DataFrame, text: str = "text", lang: str = "lang",
                  per_language: int = WORDS_PER_LANGUAGE, max_languages: int = 1000) -> list[str]:
-    """The words found in most texts of each language that ``docs`` names, sorted."""
-    words = F.array_distinct(F.array_remove(F.split(F.col(text).cast("string"), WORD_BREAK), ""))
-    counts = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.explode(words).alias("word")) \
-        .groupBy("lang", "word").count()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    best = counts.withColumn("place", place).where(F.col("place") <= per_language).select("word").distinct()
+    """The words found in most texts of each language that ``docs`` names, sorted.
+
+    Most words are rare, and counting each of them takes a large shuffle. So only likely words are
+    counted one by one and all others in groups. A word is in no more texts than its group, so the
+    most frequent words are known for certain where no group comes up to them. Only languages where
+    one does have all their words counted.
+    """
+    docs = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).cast("string").alias("text"))
+    likely = _most_frequent(_words(docs.sample(LIKELY_SHARE, seed=0)).groupBy("lang", "word").count(),
+                            max(LIKELY_WORDS, per_language)) \
+        .select("lang", "word", F.lit(True).alias("likely")).limit(LIKELY_WORDS * max_languages)
+    group = F.when(F.col("likely").isNull(), F.pmod(F.xxhash64("word"), F.lit(WORD_GROUPS)))
+    counts = _words(docs).join(F.broadcast(likely), ["lang", "word"], "left") \
+        .select("lang", F.when(F.col("likely"), F.col("word")).alias("word"), group.alias("group")) \
+        .groupBy("lang", "word", "group").count()
+    first = materialize(_most_frequent(counts, per_language).select("lang", "word"))
+    unsure = first.where(F.col("word").isNull()).select("lang").distinct()
+    counted = _words(docs.join(unsure, "lang", "left_semi")).groupBy("lang", "word").count()
+    best = first.join(unsure, "lang", "left_anti").select("word") \
+        .unionByName(_most_frequent(counted, per_language).select("word")).distinct()
     return sorted(row.word for row in collect_small(best, per_language * max_languages, "common words"))
 
 
+def _words(docs: DataFrame) -> DataFrame:
+    """One row for each different word of a text."""
+    words = F.array_distinct(F.array_remove(F.split("text", WORD_BREAK), ""))
+    return docs.select("lang", F.explode(words).alias("word"))
+
+
+def _most_frequent(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows of each language with the greatest ``count``; in a tie, those without word come
+    first, then the smaller word."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), F.asc_nulls_first("word")))
+    return counts.withColumn("place", place).where(F.col("place") <= n)
+
+
 def word_counts(docs: DataFrame, common: list[str], text: str = "text", key: str = "doc_id",
                 lang: str = "lang") -> DataFrame:
     """Counts over each whole text; a null text has no words.

@@ -6,12 +6,12 @@ All texts are made up for the tests.
 import hashlib
 import itertools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from fieldflow.llm import licenses, middles, packing, jaccard, spelling
+from fieldflow.llm import licenses, middles, packing, jaccard, rules, spelling
 from tests.llm.test_corpus import SCHEMA, TEXTS, empty
 
 RNG = np.random.default_rng(7)
@@ -122,3 +122,23 @@ def test_characters_of_code_zero_are_part_of_a_word(spark):
     data = np.frombuffer(b".\0-a\0b", dtype=np.uint8)
     starts, ends = np.array([0, 2, 3, 4, 5]), np.array([2, 3, 4, 6, 6])
     assert len(set(packing.span_hashes(data, starts, ends).tolist())) == 5
+
+
+def test_common_words_are_exact(spark, monkeypatch):
+    """Words counted in groups change nothing, whether or not a group comes up to the common words."""
+    # Rare words by number, common ones that tie, repeated texts, and texts or languages missing.
+    texts = [(lang, " ".join([f"{lang}{i % k}" for k in range(1, 12)] + [f"rare{i * 31 + j}" for j in range(20)]))
+             for lang in ("x", "y") for i in range(120)]
+    texts += [*texts[:30], ("x", None), ("y", ""), (None, "x0 nothing"), (None, None), ("z", "once  twice\tonce")]
+    counts = defaultdict(Counter)
+    for lang, text in texts:
+        if lang is not None:
+            counts[lang].update(set((text or "").split()))
+    expected = sorted({w for c in counts.values() for w in sorted(c, key=lambda w: (-c[w], w))[:6]})
+    docs = spark.createDataFrame(texts, "lang string, text string")
+    asked, words = [], rules._words
+    monkeypatch.setattr(rules, "_words", lambda some: asked.append(some) or words(some))
+    for share, counted_again in ((1.0, set()), (0.0, {"x", "y", "z"})):
+        monkeypatch.setattr(rules, "LIKELY_SHARE", share)
+        assert rules.common_words(docs) == expected
+        assert {row.lang for row in asked[-1].select("lang").distinct().collect()} == counted_again
