Nearest vectors: score many candidates by one matrix product

Symptom: op2_nearest_embeddings spends most of its time in Python, fetching both vectors of each candidate pair.
Evidence: the segment bounds rule out only 1 % of the pairs of the embeddings tried, so nearly all are scored one by one; sorting all pairs of the first 1,024 vectors takes much of the rest.
Fix: take bounds and scores from a matrix product where a good part of the pairs is left, in floats only where these are exact, and begin with few vectors so that later ones have scores to beat.
Effect: at 0.6 GB of input CPU 150 -> 91 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2946 -> 554 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 252 -> 43 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 134 -> 110 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -19,8 +19,14 @@ from fieldflow.session import materialize
 
 # Queries held against all vectors in one pass; their numbers are broadcast.
 BLOCK_QUERIES = 8192
-# Vectors compared with a block of queries at once.
+# Vectors compared with a block of queries at once: few at first, as all of them are candidates until
+# each query has its first matches, then twice as many each time.
+FIRST_VECTORS = 64
 BLOCK_VECTORS = 1024
+# Fetching the vectors of one pair takes as long as so many pairs of a matrix product.
+PAIRS_WORTH = 16
+# Sums of products of whole numbers are exact as floats while the norms' product is below this.
+EXACT_FLOATS = 2.0 ** 52
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -76,28 +82,39 @@ def best_pairs(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
     levels = _levels(queries.shape[1]) if queries.shape[1] else []
     coarse = [(segment_statistics(queries, n), segment_statistics(vectors, n)) for n in levels]
     # Bounds are sums of rounded numbers; a little slack keeps them above the exact scores.
-    slack = 1 + 1e-9 * np.linalg.norm(queries.astype(float), axis=1).max(initial=0) \
+    greatest = np.linalg.norm(queries.astype(float), axis=1).max(initial=0) \
         * np.linalg.norm(vectors.astype(float), axis=1).max(initial=0)
+    slack = 1 + 1e-9 * greatest
     if levels:
         q, v = np.nonzero(coarse[0][0] @ coarse[0][1].T + slack >= least[:, None])
         for of_queries, of_vectors in coarse[1:]:
-            bound = np.concatenate([np.zeros(0), *(
-                np.einsum("ij,ij->i", of_queries[q[a:a + 65536]], of_vectors[v[a:a + 65536]])
-                for a in range(0, len(q), 65536))])
-            stays = bound + slack >= least[q]
+            stays = _products(of_queries, of_vectors, q, v) + slack >= least[q]
             q, v = q[stays], v[stays]
     else:
         q, v = np.nonzero(np.ones((len(queries), len(vectors)), dtype=bool))
     other = query_ids[q] != ids[v]
     q, v = q[other], v[other]
-    score = np.concatenate([np.zeros(0, np.int64), *(
-        np.einsum("ij,ij->i", queries[q[a:a + 65536]], vectors[v[a:a + 65536]])
-        for a in range(0, len(q), 65536))])
+    if greatest < EXACT_FLOATS:
+        queries, vectors = queries.astype(float), vectors.astype(float)
+    score = _products(queries, vectors, q, v).astype(np.int64)
     reaches = score >= least[q]
     q, v, score = q[reaches], v[reaches], score[reaches]
     return keep_best(q, ids[v], score, k, least)
 
 
+def _products(a: np.ndarray, b: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs ``a[rows]`` and ``b[others]``.
+
+    Where the pairs are a good part of all, one matrix product is far cheaper than fetching both
+    vectors of every pair.
+    """
+    if len(rows) * PAIRS_WORTH > len(a) * len(b):
+        return (a @ b.T)[rows, others]
+    return np.concatenate([np.zeros(0, a.dtype), *(
+        np.einsum("ij,ij->i", a[rows[at:at + 65536]], b[others[at:at + 65536]])
+        for at in range(0, len(rows), 65536))])
+
+
 def keep_best(q: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int, least: np.ndarray
               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best pairs of each query, sorted; raises ``least`` where there are ``k``."""
@@ -145,9 +162,12 @@ def _one_block(vectors: DataFrame, block: pa.Table, k: int) -> DataFrame:
         query_ids, queries = shared.value
         least = np.full(len(queries), np.iinfo(np.int64).min // 2)
         best = (np.zeros(0, np.int64),) * 3
+        size = FIRST_VECTORS
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK_VECTORS):
-                rows = batch.slice(at, BLOCK_VECTORS)
+            at = 0
+            while at < batch.num_rows:
+                rows = batch.slice(at, size)
+                at, size = at + size, min(2 * size, BLOCK_VECTORS)
                 new = best_pairs(queries, query_ids, _matrix(rows.column(1)),
                                  rows.column(0).to_numpy(), k, least)
                 best = keep_best(*(np.concatenate(x) for x in zip(best, new, strict=True)), k, least)

@@ -151,6 +151,21 @@ def test_nearest_vectors(spark, monkeypatch):
     assert {tuple(r) for r in found} == expected
 
 
+def test_products_are_exact_for_many_and_few_pairs(monkeypatch):
+    """Scores that no float holds stay exact, and no vector is fetched pair by pair if most are needed."""
+    for size in (100, 2**29):
+        queries, vectors = RNG.integers(-size, size, (9, 12)), RNG.integers(-size, size, (80, 12))
+        exact = [[sum(int(x) * int(y) for x, y in zip(a, b, strict=True)) for b in vectors] for a in queries]
+        for q, v in (np.nonzero(np.ones((9, 80))), (np.array([3, 8]), np.array([79, 0])), (np.zeros(0, int),) * 2):
+            assert nearest._products(queries, vectors, q, v).tolist() == [exact[i][k] for i, k in zip(q, v, strict=True)]
+        with monkeypatch.context() as patch:
+            patch.setattr(np, "einsum", None)
+            least = np.full(9, np.iinfo(np.int64).min // 2)
+            rows, ids, scores = nearest.best_pairs(queries, np.arange(9) - 9, vectors, np.arange(80), 5, least)
+        best = [(i, k, s) for i, row in enumerate(exact) for s, k in sorted(zip(row, range(80)), key=lambda x: (-x[0], x[1]))[:5]]
+        assert list(zip(rows.tolist(), ids.tolist(), scores.tolist(), strict=True)) == best
+
+
 def test_rules_count_whole_texts(spark, docs):
     found = {r.doc_id: r for r in rules.judge(docs).collect()}
     for i, text in enumerate(TEXTS):
